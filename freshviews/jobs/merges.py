@@ -333,3 +333,68 @@ SELECT coalesce(h.transaction_id, a.transaction_id) AS transaction_id, h.transac
        a.transaction_id IS NOT NULL AS is_affected
 FROM hot h FULL OUTER JOIN aff a ON h.transaction_id = a.transaction_id
 """
+
+
+# --- stored daily summary, refreshed by partition ----------------------------------------------
+
+def daily_close(ticks: DataFrame) -> DataFrame:
+    """Per (symbol, UTC day): rows, the closing price (newest tick's) and the last commit."""
+    dated = ticks.withColumn("event_date", utc_date("event_time"))
+    newest = F.struct(*[F.col(c) for c in mv.NEWEST_ORDER])
+    return dated.groupBy("symbol", "event_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max_by("last_price", newest).alias("last_price_close"),
+        F.max("commit_id").alias("last_commit_id"))
+
+
+def refresh_partitions(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION) -> DataFrame:
+    """Store the daily summary at ``after`` by event date, then rewrite only the dates with new rows."""
+    path = f"{new_run_dir(spark, 'daily-close')}/summary"
+    ticks = _ticks(spark, base_dir)
+    daily_close(versions.as_of(ticks, after)).write.partitionBy("event_date").parquet(path)
+    dated = ticks.withColumn("event_date", utc_date("event_time"))
+    hot = versions.appended(ticks, after).withColumn("event_date", utc_date("event_time"))
+    mg.refresh_touched_partitions(dated, hot, "event_date", lambda df: daily_close(df.drop("event_date")), path)
+    return spark.read.parquet(path).select("symbol", "event_date", "n_rows", "last_price_close", "last_commit_id")
+
+
+# --- per-day ranking, refreshed by window partition --------------------------------------------
+
+def day_ranking(ticks: DataFrame) -> DataFrame:
+    """Each tick's rank by |change| within its (symbol, UTC day), and the day's row count."""
+    from pyspark.sql import Window
+
+    keyed = (ticks.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+             .withColumn("event_date", utc_date("event_time")))
+    part = Window.partitionBy("symbol", "event_date")
+    return keyed.select(
+        "symbol", "event_date", "event_time", "commit_id", "price_change_pct",
+        F.rank().over(part.orderBy(F.abs("price_change_pct").desc_nulls_last())).cast("int").alias("day_rank"),
+        F.count(F.lit(1)).over(part).alias("day_rows"))
+
+
+def refresh_window(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION) -> DataFrame:
+    """The per-day ranking refreshed by recomputing only (symbol, day) pairs with new rows."""
+    ticks = _ticks(spark, base_dir)
+    cold = store(spark, day_ranking(versions.as_of(ticks, after)), "day-ranking")
+    keyed = ticks.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+    dated = keyed.withColumn("event_date", utc_date("event_time"))
+    hot = versions.appended(dated, after)
+    return mg.refresh_window_partitions(cold, dated, hot, ["symbol", "event_date"],
+                                        lambda df: day_ranking(df.drop("event_date")))
+
+
+REFRESH_PARTITIONS_SQL = """
+SELECT symbol, CAST(event_time AS DATE) AS event_date, count(*) AS n_rows,
+       arg_max_null(last_price, (coalesce(epoch_us(event_time), -9223372036854775807), coalesce(commit_id, -9223372036854775807),
+                            CASE WHEN quote_volume_24h IS NULL THEN 0 ELSE 1 END, coalesce(quote_volume_24h, 0),
+                            CASE WHEN last_price IS NULL THEN 0 ELSE 1 END, coalesce(last_price, 0))) AS last_price_close,
+       max(commit_id) AS last_commit_id
+FROM ticker GROUP BY ALL
+"""
+
+REFRESH_WINDOW_SQL = """
+SELECT symbol, CAST(event_time AS DATE) AS event_date, event_time, commit_id, price_change_pct,
+       CAST(rank() OVER (PARTITION BY symbol, CAST(event_time AS DATE) ORDER BY abs(price_change_pct) DESC NULLS LAST) AS INTEGER) AS day_rank,
+       count(*) OVER (PARTITION BY symbol, CAST(event_time AS DATE)) AS day_rows
+FROM ticker WHERE symbol IS NOT NULL AND event_time IS NOT NULL
+"""

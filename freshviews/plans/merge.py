@@ -245,3 +245,28 @@ def merge_chained_summary(cold_state: DataFrame, cold_star: DataFrame, touched:
         state, delta, SUMMARY_KEYS,
         {"n_sales": add, "revenue_sum": add_sum, "revenue_n": add, "margin_sum": add_sum, "margin_n": add})
     return merged.where(F.col("n_sales") > 0)
+
+
+# --- partition-level and window refreshes -----------------------------------------------------
+
+def refresh_touched_partitions(source: DataFrame, hot: DataFrame, partition_col: str, summarize: Model,
+                               path: str) -> None:
+    """Rewrite only the partitions of a stored summary that hold hot rows.
+
+    ``source`` and ``hot`` carry ``partition_col``. The touched partitions are
+    recomputed from the whole source and written with dynamic partition
+    overwrite; every other partition keeps its files. A source that only grows
+    cannot empty a touched partition, so no stale partition is left behind.
+    """
+    touched = hot.select(partition_col).distinct()
+    recomputed = summarize(semi_join(source, touched, [partition_col], null_safe=True))
+    (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def refresh_window_partitions(cold: DataFrame, source: DataFrame, hot: DataFrame, keys: Sequence[str],
+                              window_model: Model) -> DataFrame:
+    """Recompute a window function only for the window partitions holding hot rows."""
+    touched = hot.select(*keys).distinct()
+    kept = anti_join(cold, touched, keys, null_safe=True)
+    return union_all(kept, window_model(semi_join(source, touched, keys, null_safe=True)).select(*cold.columns))
