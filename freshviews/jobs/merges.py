@@ -313,7 +313,8 @@ def _changed_ids_sql(table: str, attrs: str) -> str:
 _OLD_FACTS = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY commit_id DESC NULLS LAST,
-      loaded_at DESC NULLS LAST, sale_price DESC NULLS LAST) AS rn
+      loaded_at DESC NULLS LAST, sale_price DESC NULLS LAST, item_id DESC NULLS LAST,
+      trans_date DESC NULLS LAST, store_id DESC NULLS LAST) AS rn
   FROM sales_transactions WHERE commit_id <= 400) WHERE rn = 1
 """
 

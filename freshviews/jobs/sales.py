@@ -86,7 +86,8 @@ def star_sql(version: str, how: str = "JOIN", facts_version: str | None = None,
 WITH f AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY commit_id DESC NULLS LAST,
-        loaded_at DESC NULLS LAST, sale_price DESC NULLS LAST) AS rn
+        loaded_at DESC NULLS LAST, sale_price DESC NULLS LAST, item_id DESC NULLS LAST,
+        trans_date DESC NULLS LAST, store_id DESC NULLS LAST) AS rn
     FROM sales_transactions WHERE commit_id <= {fv}) WHERE rn = 1),
 s AS (
   SELECT * FROM (

@@ -29,3 +29,12 @@ def test_job_matches_sql(spark, sf001, module, name):
     sql = getattr(module, f"{name.upper()}_SQL")
     expected = duck_rows(duck(sf001), sql)
     assert_same_rows(spark_rows(df), expected, df.columns)
+
+
+@pytest.mark.parametrize("module,name", _cases())
+def test_job_matches_sql_on_odd_rows(spark, odd, module, name):
+    """The same check on tables with nulls, repeated rows and repeated keys."""
+    df = getattr(module, name)(spark, odd)
+    sql = getattr(module, f"{name.upper()}_SQL")
+    expected = duck_rows(duck(odd), sql)
+    assert_same_rows(spark_rows(df), expected, df.columns)
