@@ -143,13 +143,16 @@ FROM w GROUP BY ALL
 SESSION_WINDOW_STATS_SQL = """
 WITH t AS (SELECT symbol, event_time, CASE WHEN NOT isnan(last_price) THEN last_price END AS p
            FROM ticker WHERE symbol IS NOT NULL AND event_time IS NOT NULL),
-g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) IS NULL
-                      OR event_time - lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) >= INTERVAL 30 MINUTE
-                     THEN 1 ELSE 0 END AS new_session FROM t),
-s AS (SELECT *, sum(new_session) OVER (PARTITION BY symbol ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+ts AS (SELECT DISTINCT symbol, event_time FROM t),
+g AS (SELECT symbol, event_time,
+             CASE WHEN lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) IS NULL
+                   OR event_time - lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) >= INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS new_session FROM ts),
+s AS (SELECT symbol, event_time,
+             sum(new_session) OVER (PARTITION BY symbol ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT symbol, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS n_ticks, min(p) AS min_last_price, max(p) AS max_last_price
-FROM s GROUP BY symbol, sid
+FROM t JOIN s USING (symbol, event_time) GROUP BY symbol, sid
 """
 
 ROLLING_VWAP_VOLATILITY_SQL = """
