@@ -146,13 +146,10 @@ def late_data_counts(ticks: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECO
     wm = watermark_per_commit(ticks, delay_seconds)
     kept = t.join(wm, "commit_id", "left").where(
         F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
-    counts = kept.groupBy("symbol", F.window("event_time", width).alias("w")).agg(F.count(F.lit(1)).alias("n_ticks"))
-    return counts.select("symbol", F.col("w.start").alias("window_start"), "n_ticks")
+    return window_counts(kept, width)
 
 
-def watermarked_counts(stream: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                       width: str = WATERMARK_WINDOW) -> DataFrame:
-    """The streaming form: ticks per symbol per window with a watermark bounding state."""
-    t = _timed(stream).withWatermark("event_time", f"{delay_seconds} seconds")
-    counts = t.groupBy("symbol", F.window("event_time", width).alias("w")).agg(F.count(F.lit(1)).alias("n_ticks"))
+def window_counts(ticks: DataFrame, width: str = WATERMARK_WINDOW) -> DataFrame:
+    """Ticks per symbol per tumbling window (``symbol, window_start, n_ticks``)."""
+    counts = ticks.groupBy("symbol", F.window("event_time", width).alias("w")).agg(F.count(F.lit(1)).alias("n_ticks"))
     return counts.select("symbol", F.col("w.start").alias("window_start"), "n_ticks")

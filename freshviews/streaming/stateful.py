@@ -120,3 +120,46 @@ def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bo
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# --- watermarked window counts ---------------------------------------------------------------
+
+def watermark_counts_batch(batch: DataFrame, batch_id: int, path: str, delay_seconds: int,
+                           width: str = "15 minutes") -> None:
+    """Count one micro-batch's ticks per symbol and window, dropping rows behind the watermark.
+
+    The watermark of a batch is the newest event time of all earlier batches
+    minus the delay, exactly; each batch records its own newest event time
+    under ``path/marks``. Counts are additive, so each batch writes its partial
+    counts to its own partition and a read sums them.
+    """
+    from freshviews.plans.windows import window_counts
+
+    spark = batch.sparkSession
+    rows = batch.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+    marks = _read_or_none(spark, f"{path}/marks")
+    newest = None
+    if marks is not None:
+        newest = marks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("newest")).first()[0]
+    kept = rows
+    if newest is not None:
+        cutoff = F.lit(newest) - F.make_dt_interval(secs=F.lit(delay_seconds))
+        kept = rows.where(F.col("event_time") >= cutoff)
+    overwrite_batch(rows.agg(F.max("event_time").alias("newest")), f"{path}/marks", batch_id)
+    overwrite_batch(window_counts(kept, width), f"{path}/counts", batch_id)
+
+
+def start_watermark_counts(stream: DataFrame, path: str, checkpoint: str, delay_seconds: int,
+                           width: str = "15 minutes", available_now: bool = True) -> StreamingQuery:
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, b: watermark_counts_batch(df, b, path, delay_seconds, width))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_watermark_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Final counts: the partial counts of every batch, summed per symbol and window."""
+    counts = spark.read.parquet(f"{path}/counts")
+    return counts.groupBy("symbol", "window_start").agg(F.sum("n_ticks").alias("n_ticks"))
