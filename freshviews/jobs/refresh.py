@@ -437,3 +437,34 @@ SELECT f.symbol, f.event_time, f.last_price, f.price_change_pct, f.quote_volume_
        f.commit_id, e.exchange_name, m.base_asset, m.quote_asset
 FROM facts f LEFT JOIN exchanges e ON f.exchange_id = e.id JOIN symbols_meta m ON f.symbol = m.symbol
 """
+
+
+def refresh_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model, how its refreshes went: runs, incremental share, mean duration and rows changed.
+
+    The audit has one row per run and source, repeating the run's figures, so
+    runs are deduplicated first (recorded copies count once).
+    """
+    audit = read_table(spark, base_dir, REFRESH_AUDIT).dropDuplicates()
+    runs = audit.select("model_name", "run_id", "refresh_mode", "duration_ms", "rows_added", "rows_updated",
+                        "rows_excluded", "materialized_at").dropDuplicates(["model_name", "run_id"])
+    incremental = F.count_if(F.col("refresh_mode") == "incremental")
+    return runs.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n_runs"), incremental.alias("n_incremental"),
+        (incremental / F.count(F.lit(1))).alias("incremental_share"),
+        F.avg("duration_ms").alias("avg_duration_ms"),
+        F.sum("rows_added").alias("rows_added"), F.sum("rows_updated").alias("rows_updated"),
+        F.sum("rows_excluded").alias("rows_excluded"), F.max("materialized_at").alias("last_materialized_at"))
+
+
+REFRESH_RUN_SUMMARY_SQL = """
+WITH runs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, run_id ORDER BY source_name) AS rn
+    FROM (SELECT DISTINCT * FROM refresh_audit)) WHERE rn = 1)
+SELECT model_name, count(*) AS n_runs, count(*) FILTER (WHERE refresh_mode = 'incremental') AS n_incremental,
+       count(*) FILTER (WHERE refresh_mode = 'incremental') / count(*) AS incremental_share,
+       avg(duration_ms) AS avg_duration_ms, sum(rows_added) AS rows_added, sum(rows_updated) AS rows_updated,
+       sum(rows_excluded) AS rows_excluded, max(materialized_at) AS last_materialized_at
+FROM runs GROUP BY model_name
+"""

@@ -173,3 +173,35 @@ SELECT transaction_id, sum(c) AS n, count(*) AS n_distinct FROM (
   FROM sales_transactions GROUP BY ALL)
 GROUP BY transaction_id HAVING sum(c) > 1
 """
+
+
+def sales_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current sale with the store as it stood when the sale was loaded.
+
+    A point-in-time lookup through the store's validity intervals: the join is
+    an equi-join on the store id plus a range condition on the load version,
+    so each sale meets only its own store's few versions. Sales whose store did
+    not exist at load time keep null store columns.
+    """
+    sales, stores, _ = sources(spark, base_dir)
+    facts = model.facts_as_of(sales, None).select("transaction_id", "trans_date", "commit_id", "store_id")
+    intervals = dims.history_intervals(stores, dims.STORE_ATTRS).select(
+        F.col("id").alias("__id"), "valid_from", "valid_to", "city", "state", "region")
+    cond = ((facts["store_id"] == intervals["__id"]) & (intervals["valid_from"] <= facts["commit_id"])
+            & (intervals["valid_to"].isNull() | (facts["commit_id"] < intervals["valid_to"])))
+    return facts.join(intervals, cond, "left").select(
+        "transaction_id", "trans_date", "commit_id", "store_id", "city", "state", "region")
+
+
+SALES_POINT_IN_TIME_SQL = f"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY commit_id DESC NULLS LAST,
+        loaded_at DESC NULLS LAST, sale_price DESC NULLS LAST, item_id DESC NULLS LAST,
+        trans_date DESC NULLS LAST, store_id DESC NULLS LAST) AS rn
+    FROM sales_transactions) WHERE rn = 1),
+h AS ({STORE_HISTORY_INTERVALS_SQL})
+SELECT f.transaction_id, f.trans_date, f.commit_id, f.store_id, h.city, h.state, h.region
+FROM f LEFT JOIN h ON f.store_id = h.id AND h.valid_from <= f.commit_id
+  AND (h.valid_to IS NULL OR f.commit_id < h.valid_to)
+"""

@@ -73,14 +73,19 @@ def affected_facts(sales: DataFrame, old: int, store_changes: DataFrame, product
     old_rows = sales.where(F.col("commit_id") <= F.lit(old))
     ks = store_changes.select(F.col("id").alias("__sid")).distinct()
     kp = product_changes.select(F.col("id").alias("__pid")).distinct()
-    candidates = union_keys(
-        [semi_join(old_rows, ks, ["store_id"], ["__sid"]), semi_join(old_rows, kp, ["item_id"], ["__pid"])],
-        [FACT_KEY])
-    facts = dedup_facts(semi_join(old_rows, candidates, [FACT_KEY]))
-    flagged = (facts.join(ks, facts["store_id"] == ks["__sid"], "left")
-               .join(kp, facts["item_id"] == kp["__pid"], "left"))
-    flagged = flagged.select(*facts.columns, F.col("__sid").isNotNull().alias("store_changed"),
+
+    def flag(rows: DataFrame) -> DataFrame:
+        joined = (rows.join(ks, rows["store_id"] == ks["__sid"], "left")
+                  .join(kp, rows["item_id"] == kp["__pid"], "left"))
+        return joined.select(*rows.columns, F.col("__sid").isNotNull().alias("store_changed"),
                              F.col("__pid").isNotNull().alias("product_changed"))
+
+    # Any version of a transaction that references a changed key makes it a candidate; only the
+    # candidates' versions are read again and deduplicated.
+    candidates = (flag(old_rows.select(FACT_KEY, "store_id", "item_id"))
+                  .where(F.col("store_changed") | F.col("product_changed")).select(FACT_KEY).distinct())
+    facts = dedup_facts(semi_join(old_rows, candidates, [FACT_KEY]))
+    flagged = flag(facts)
     return flagged.where(F.col("store_changed") | F.col("product_changed"))
 
 
