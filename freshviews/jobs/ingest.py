@@ -46,9 +46,13 @@ def publish_ticker_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_ticker_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid decoded messages; invalid ones are written to a quarantine table with a reason."""
     msgs = read_table(spark, base_dir, TICKER_MESSAGES)
-    run = new_run_dir(spark, "quarantine")
-    messages.quarantined(msgs).write.parquet(f"{run}/quarantine")
-    return messages.valid_ticks(msgs)
+    run = new_run_dir(spark, "validated")
+    # One decoding pass: every message is stored once, split by validity; the quarantine is the
+    # invalid side (partition, offset, reason) and the result the valid side.
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    messages.validate(msgs).withColumn("status", status).write.partitionBy("status").parquet(f"{run}/messages")
+    stored = spark.read.parquet(f"{run}/messages")
+    return stored.where(F.col("status") == "valid").drop("reason", "status")
 
 
 def ingest_ticker_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import warnings
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +50,25 @@ def freshness_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return rf.freshness(read_table(spark, base_dir, REFRESH_AUDIT), _current_versions(spark, base_dir))
 
 
-def source_change_counts(spark: SparkSession, base_dir: str, ticker_last: int, sales_last: int) -> DataFrame:
-    """Rows (or dimension ids) at the last refresh and changed since, per source."""
-    sales_log = read_table(spark, base_dir, SALES)
-    return (rf.fact_change(read_table(spark, base_dir, TICKER), TICKER, ticker_last)
-            .unionByName(rf.fact_change(sales_log, SALES, sales_last))
-            .unionByName(rf.dim_change(read_table(spark, base_dir, STORE_VERSIONS), STORE_VERSIONS,
-                                       dims.STORE_ATTRS, sales_last))
-            .unionByName(rf.dim_change(read_table(spark, base_dir, PRODUCT_VERSIONS), PRODUCT_VERSIONS,
-                                       dims.PRODUCT_ATTRS, sales_last)))
+def source_change_counts(spark: SparkSession, base_dir: str, ticker_last: int | None,
+                         sales_last: int | None) -> DataFrame:
+    """Rows (or dimension ids) at the last refresh and changed since, per source.
+
+    A source whose last version is ``None`` is left out (and not read).
+    """
+    parts = []
+    if ticker_last is not None:
+        parts.append(rf.fact_change(read_table(spark, base_dir, TICKER), TICKER, ticker_last))
+    if sales_last is not None:
+        parts += [rf.fact_change(read_table(spark, base_dir, SALES), SALES, sales_last),
+                  rf.dim_change(read_table(spark, base_dir, STORE_VERSIONS), STORE_VERSIONS, dims.STORE_ATTRS,
+                                sales_last),
+                  rf.dim_change(read_table(spark, base_dir, PRODUCT_VERSIONS), PRODUCT_VERSIONS,
+                                dims.PRODUCT_ATTRS, sales_last)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def change_rate(spark: SparkSession, base_dir: str, ticker_last: int = COLD_TICK_VERSION,
@@ -94,9 +105,13 @@ def star_touched(sales, store_log, product_log, old: int, new: int | None) -> Da
     return mg.touched_facts(sales, old, new, mg.affected_facts(sales, old, ks, kp))
 
 
-def star_step(cold: DataFrame, sales, store_log, product_log, old: int, new: int | None):
-    """The merged star at ``new`` from the stored star at ``old``, and a function counting the diff."""
+def star_step(cold: DataFrame, sales, store_log, product_log, old: int, new: int | None, keep: bool = True):
+    """The merged star at ``new`` from the stored star at ``old``, a function counting the diff,
+    and the touched facts (persisted for the step when ``keep``; unpersist them after the run)."""
+    # The touched facts (the delta) feed both the merge and the audit counts; keep them for the step.
     touched = star_touched(sales, store_log, product_log, old, new)
+    if keep:
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
     stores, products = sl.stores_as_of(store_log, new), sl.products_as_of(product_log, new)
     merged = mg.merge_star(cold, touched, stores, products, "inner")
 
@@ -106,7 +121,7 @@ def star_step(cold: DataFrame, sales, store_log, product_log, old: int, new: int
         r = rf.diff_counts(cold_t, fresh_t, [sl.FACT_KEY]).first()
         return r["rows_added"], r["rows_updated"], r["rows_excluded"]
 
-    return merged, counts
+    return merged, counts, touched
 
 
 def _bootstrap_star(refresher: rf.Refresher, spark, base_dir, old: int) -> DataFrame:
@@ -125,16 +140,16 @@ def refresh_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_SALE
     current = {name: versions.current_version(df) for name, df in
                ((SALES, sales), (STORE_VERSIONS, store_log), (PRODUCT_VERSIONS, product_log))}
     new = max(current.values())
-    rates = rf.with_rate(source_change_counts(spark, base_dir, COLD_TICK_VERSION, old)).where(
-        F.col("source_name") != TICKER)
+    rates = rf.with_rate(source_change_counts(spark, base_dir, None, old))
     decision = rf.guard(rates, [m for m in MODELS if m.name == "sales_denorm"]).first()
-    merged, counts = star_step(cold, sales, store_log, product_log, old, new)
+    merged, counts, touched = star_step(cold, sales, store_log, product_log, old, new)
     if decision["strategy"] == "FORCE_FULL":
         compute, strategy, mode = (lambda: sl.sales_denorm(sales, store_log, product_log, new)), "FORCE_FULL", "full"
     else:
         compute, strategy, mode = (lambda: merged), "DIMENSION_CHANGE", "incremental"
     run = refresher.run("sales_denorm", _sales_sources(spark, base_dir, lambda n, _d: current[n]), compute,
                         strategy, mode, counts, decision["max_change_pct"])
+    touched.unpersist()
     return run.result
 
 
@@ -143,7 +158,7 @@ def fresh_read_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_S
     refresher = rf.Refresher(spark, new_run_dir(spark, "sales-denorm"))
     cold = _bootstrap_star(refresher, spark, base_dir, old)
     sales, store_log, product_log = _sales(spark, base_dir)
-    merged, _ = star_step(cold, sales, store_log, product_log, old, None)
+    merged, _, _ = star_step(cold, sales, store_log, product_log, old, None, keep=False)
     return merged
 
 
@@ -153,11 +168,12 @@ def refresh_audit(spark: SparkSession, base_dir: str, old: int = OLD_SALES_VERSI
     cold = _bootstrap_star(refresher, spark, base_dir, old)
     sales, store_log, product_log = _sales(spark, base_dir)
     new = versions.current_version(sales)
-    merged, counts = star_step(cold, sales, store_log, product_log, old, new)
+    merged, counts, touched = star_step(cold, sales, store_log, product_log, old, new)
     current = {SALES: new, STORE_VERSIONS: versions.current_version(store_log),
                PRODUCT_VERSIONS: versions.current_version(product_log)}
     refresher.run("sales_denorm", _sales_sources(spark, base_dir, lambda n, _d: current[n]), lambda: merged,
                   "DIMENSION_CHANGE", "incremental", counts)
+    touched.unpersist()
     audit = refresher.audit()
     runs = audit.where(F.col("source_name") == SALES).select("run_id", "source_commit_id", "rows_added",
                                                               "rows_updated", "rows_excluded")
@@ -181,9 +197,10 @@ def refresh_sequence(spark: SparkSession, base_dir: str, versions_seq: tuple[int
     cold = _bootstrap_star(refresher, spark, base_dir, versions_seq[0])
     rows = [(versions_seq[0], cold.count())]
     for prev, v in zip(versions_seq, versions_seq[1:]):
-        merged, counts = star_step(cold, sales, store_log, product_log, prev, v)
+        merged, counts, touched = star_step(cold, sales, store_log, product_log, prev, v)
         run = refresher.run("sales_denorm", _sales_sources(spark, base_dir, lambda _n, _d, v=v: v),
                             lambda merged=merged: merged, "DIMENSION_CHANGE", "incremental", counts)
+        touched.unpersist()
         cold = run.result
     audit = refresher.audit().where(F.col("source_name") == SALES).where(F.col("run_id") > 1)
     sizes = spark.createDataFrame(rows, "version long, rows long")

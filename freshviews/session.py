@@ -30,6 +30,9 @@ def build_session(master: str = "local[*]", app_name: str = "freshviews",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if master.startswith("local"):
+        # One machine lists folders faster itself than through a listing job with a task per folder.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
