@@ -14,7 +14,7 @@ from freshviews.jobs.merges import COLD_TICK_VERSION
 from freshviews.plans import movers as mv
 from freshviews.plans import windows as win
 from freshviews.session import new_run_dir
-from freshviews.sources.sinks import overwrite_batch
+from freshviews.sources.sinks import balanced_for_write, overwrite_batch
 from freshviews.sources.tables import TICKER, read_table, table_path
 from freshviews.streaming import stateful
 from freshviews.streaming.ingest import parquet_stream
@@ -59,7 +59,7 @@ def idempotent_batch_write(spark: SparkSession, base_dir: str, replay_after: int
     sink = f"{run}/ticks"
 
     def write(batch: DataFrame) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (balanced_for_write(batch, "commit_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("commit_id").parquet(sink))
 
     write(ticks)

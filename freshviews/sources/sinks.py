@@ -35,9 +35,17 @@ def with_event_date(df: DataFrame, time_col: str = "event_time", date_col: str =
     return df.withColumn(date_col, utc_date(time_col))
 
 
-def balanced_for_write(df: DataFrame, partition_col: str, *tie_cols: str) -> DataFrame:
-    """Range-partition on the table's partition column before a large write."""
-    return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in tie_cols])
+def balanced_for_write(df: DataFrame, partition_col: str, *tie_cols: str, n: int | None = None) -> DataFrame:
+    """Range-partition on the table's partition column before a large write.
+
+    Each writing task then covers a contiguous range of partition values and
+    opens few files. The task count is explicit (default: the session's shuffle
+    partitions) so that adaptive execution does not merge a small input back
+    into a single writer.
+    """
+    if n is None:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in tie_cols])
 
 
 def create_tick_table(spark: SparkSession, table: str, location: str) -> None:
