@@ -265,7 +265,7 @@ def refresh_denorm_ticker(spark: SparkSession, base_dir: str, after: int = COLD_
                           max_joins: int = rf.MAX_JOINS) -> DataFrame:
     """Refresh the denormalized ticks from the stored version and the new ticks; audit each run.
 
-    The reference tables carry no versions, so their content checksum is
+    The lookup tables carry no versions, so their content checksum is
     recorded as their version; when it changed since the stored run, or the
     model needs more joins than ``max_joins``, the refresh recomputes in full.
     """

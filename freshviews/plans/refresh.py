@@ -4,7 +4,7 @@ freshness labels, and the refresh runner that stores versions.
 The audit table has one row per run and source: the source version read, the
 source's schema fingerprint, the result version written, the strategy, and
 how many rows the run added, updated and excluded. Versions of sources without
-a ``commit_id`` (small reference tables) are recorded as a content checksum.
+a ``commit_id`` (small lookup tables) are recorded as a content checksum.
 """
 
 from __future__ import annotations
