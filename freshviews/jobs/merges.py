@@ -360,12 +360,22 @@ def refresh_partitions(spark: SparkSession, base_dir: str, after: int = COLD_TIC
 
 # --- per-day ranking, refreshed by window partition --------------------------------------------
 
-def day_ranking(ticks: DataFrame) -> DataFrame:
-    """Each tick's rank by |change| within its (symbol, UTC day), and the day's row count."""
+def day_ranking(ticks: DataFrame, skew_safe: bool = False) -> DataFrame:
+    """Each tick's rank by |change| within its (symbol, UTC day), and the day's row count.
+
+    ``skew_safe`` ranks without a window over the whole (symbol, day), for
+    tables where one symbol's day is too large for one task.
+    """
     from pyspark.sql import Window
 
+    from freshviews.operators.ordering import rank_within_groups
+
     keyed = (ticks.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
-             .withColumn("event_date", utc_date("event_time")))
+             .select("symbol", utc_date("event_time").alias("event_date"), "event_time", "commit_id",
+                     "price_change_pct"))
+    if skew_safe:
+        return rank_within_groups(keyed, ["symbol", "event_date"], F.abs("price_change_pct"), "day_rank",
+                                  "day_rows")
     part = Window.partitionBy("symbol", "event_date")
     return keyed.select(
         "symbol", "event_date", "event_time", "commit_id", "price_change_pct",
@@ -373,15 +383,20 @@ def day_ranking(ticks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(part).alias("day_rows"))
 
 
-def refresh_window(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION) -> DataFrame:
-    """The per-day ranking refreshed by recomputing only (symbol, day) pairs with new rows."""
+def refresh_window(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION,
+                   skew_safe: bool = True) -> DataFrame:
+    """The per-day ranking refreshed by recomputing only (symbol, day) pairs with new rows.
+
+    With ``skew_safe`` the touched days are ranked without a window over a whole
+    (symbol, day), so a hot symbol's day does not land in one task.
+    """
     ticks = _ticks(spark, base_dir)
-    cold = store(spark, day_ranking(versions.as_of(ticks, after)), "day-ranking")
+    cold = store(spark, day_ranking(versions.as_of(ticks, after), skew_safe), "day-ranking")
     keyed = ticks.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
     dated = keyed.withColumn("event_date", utc_date("event_time"))
     hot = versions.appended(dated, after)
     return mg.refresh_window_partitions(cold, dated, hot, ["symbol", "event_date"],
-                                        lambda df: day_ranking(df.drop("event_date")))
+                                        lambda df: day_ranking(df.drop("event_date"), skew_safe))
 
 
 REFRESH_PARTITIONS_SQL = """

@@ -157,3 +157,27 @@ FROM (SELECT commit_id, max(committed_at) AS committed_at, count(*) AS rows_adde
       FROM ticker GROUP BY commit_id)
 ORDER BY commit_id DESC
 """
+
+
+def symbol_listing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol with metadata: ticks before its listing time and ticks while its status is BREAK.
+
+    Ticks are counted per symbol first (combined map-side), so the join with
+    the metadata runs over one row per symbol and time-ordered counts.
+    """
+    ticks = _t(spark, base_dir).where(F.col("symbol").isNotNull())
+    meta = _t(spark, base_dir, SYMBOLS_META).select("symbol", "status", "listed_at")
+    joined = ticks.select("symbol", "event_time").join(meta, "symbol", "inner")
+    return joined.groupBy("symbol", "status", "listed_at").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.count_if(F.col("event_time") < F.col("listed_at")).alias("n_before_listing"),
+        F.count_if(F.col("status") == "BREAK").alias("n_during_break"))
+
+
+SYMBOL_LISTING_GAPS_SQL = """
+SELECT t.symbol, m.status, m.listed_at, count(*) AS n_ticks,
+       count(*) FILTER (WHERE t.event_time < m.listed_at) AS n_before_listing,
+       count(*) FILTER (WHERE m.status = 'BREAK') AS n_during_break
+FROM ticker t JOIN symbols_meta m ON t.symbol = m.symbol
+GROUP BY t.symbol, m.status, m.listed_at
+"""

@@ -70,9 +70,13 @@ def decoded_tick_stream(messages: DataFrame) -> DataFrame:
 
 
 def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
-                 available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Append every micro-batch to the tick table at ``table_path``, partitioned by event date."""
-    writer = (decoded_tick_stream(messages).writeStream.format("parquet")
+                 available_now: bool = False, processing_time: str | None = None,
+                 fmt: str = "parquet") -> StreamingQuery:
+    """Append every micro-batch to the tick table at ``table_path``, partitioned by event date.
+
+    ``fmt`` is the sink's file format (any format with a streaming file sink).
+    """
+    writer = (decoded_tick_stream(messages).writeStream.format(fmt)
               .option("checkpointLocation", checkpoint)
               .partitionBy("event_date")
               .outputMode("append"))

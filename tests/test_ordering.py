@@ -26,3 +26,19 @@ def test_latest_per_key_nulls_lowest_and_null_keys_group(spark):
     df = spark.createDataFrame(rows, "k string, v int, w double")
     got = {r.k: (r.v, r.w) for r in latest_per_key(df, ["k"], ["v", "w"]).collect()}
     assert got == {"a": (1, 5.0), None: (3, None)}
+
+
+def test_rank_within_groups_matches_window(spark):
+    from pyspark.sql import Window
+
+    from freshviews.operators.ordering import rank_within_groups
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.choice([None, float("nan"), 1.0, 2.0, 2.0, 3.5, -3.5]),
+             i) for i in range(2500)]
+    df = spark.createDataFrame(rows, "g string, v double, id int").repartition(5)
+    got = {r.id: (r.rank, r.group_rows) for r in rank_within_groups(df, ["g"], F.abs("v")).collect()}
+    w = Window.partitionBy("g")
+    expected = df.select("id", F.rank().over(w.orderBy(F.abs("v").desc_nulls_last())).alias("rank"),
+                         F.count(F.lit(1)).over(w).alias("n"))
+    assert got == {r.id: (r.rank, r.n) for r in expected.collect()}
