@@ -36,33 +36,27 @@ def changed_keys(log: DataFrame, old: int, new: int | None, attrs: Sequence[str]
     """Ids whose state differs between ``old`` and ``new``: ``(id, change)`` with
     change ``insert``, ``update`` or ``delete``.
 
-    Only ids with a change row in ``(old, new]`` can differ, so both states are
-    rebuilt for those ids alone; the state at ``new`` of such an id is its
-    latest change inside the window. Attributes compare null-safely, so an id
-    deleted and re-inserted with the same values is unchanged.
+    One aggregate per id gives both states (the latest change up to ``old`` and
+    up to ``new``) in a single shuffle; only ids with a change after ``old``
+    can differ. Attributes compare null-safely, so an id deleted and
+    re-inserted with the same values is unchanged.
     """
-    window = log.where(F.col("commit_id") > F.lit(old))
-    if new is not None:
-        window = window.where(F.col("commit_id") <= F.lit(new))
-    cols = ["id", "commit_id", "change_id", "op", *attrs]
-    after = latest_change(window.select(*cols))
-    candidates = after.select("id")
-    before = latest_change(
-        log.where(F.col("commit_id") <= F.lit(old)).select(*cols).join(candidates, "id", "left_semi"))
-    a = after.select("id", (F.col("op") == "upsert").alias("present_new"),
-                     *[F.col(c).alias(f"new_{c}") for c in attrs])
-    b = before.select("id", (F.col("op") == "upsert").alias("present_old"),
-                      *[F.col(c).alias(f"old_{c}") for c in attrs])
-    both = a.join(b, "id", "left")
-    was = F.coalesce(F.col("present_old"), F.lit(False))
-    now = F.col("present_new")
+    rows = log if new is None else log.where(F.col("commit_id") <= F.lit(new))
+    state = F.struct("commit_id", "change_id", (F.col("op") == "upsert").alias("present"),
+                     *[F.col(c) for c in attrs])
+    per_id = rows.groupBy("id").agg(
+        F.max(F.when(F.col("commit_id") <= F.lit(old), state)).alias("o"),
+        F.max(state).alias("n"))
+    moved = per_id.where(F.col("n.commit_id") > F.lit(old))
+    was = F.coalesce(F.col("o.present"), F.lit(False))
+    now = F.col("n.present")
     same = F.lit(True)
     for c in attrs:
-        same = same & F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
     change = (F.when(~was & now, "insert")
               .when(was & ~now, "delete")
               .when(was & now & ~same, "update"))
-    return both.select("id", change.alias("change")).where(F.col("change").isNotNull())
+    return moved.select("id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def history_intervals(log: DataFrame, attrs: Sequence[str]) -> DataFrame:
