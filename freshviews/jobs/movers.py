@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshviews.operators.keys import duplicate_keys, md5_bucket
+from freshviews.operators.keys import md5_bucket
 from freshviews.plans import movers as model
 from freshviews.sources.tables import TICKER, read_table
 

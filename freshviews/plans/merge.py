@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from freshviews.operators.joins import anti_join, semi_join
 from freshviews.operators.latest import latest_per_key
 from freshviews.operators.ordering import top_k
-from freshviews.operators.setops import union_all, union_keys
+from freshviews.operators.setops import union_all
 from freshviews.plans.sales import FACT_KEY, dedup_facts, sales_star
 
 Model = Callable[[DataFrame], DataFrame]
@@ -83,7 +83,7 @@ def affected_facts(sales: DataFrame, old: int, store_changes: DataFrame, product
     # Any version of a transaction that references a changed key makes it a candidate; only the
     # candidates' versions are read again and deduplicated.
     candidates = (flag(old_rows.select(FACT_KEY, "store_id", "item_id"))
-                  .where(F.col("store_changed") | F.col("product_changed")).select(FACT_KEY).distinct())
+                  .where(F.col("store_changed") | F.col("product_changed")).select(FACT_KEY))
     facts = dedup_facts(semi_join(old_rows, candidates, [FACT_KEY]))
     flagged = flag(facts)
     return flagged.where(F.col("store_changed") | F.col("product_changed"))

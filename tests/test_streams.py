@@ -12,7 +12,6 @@ from freshviews.plans import movers as mv
 from freshviews.plans import windows as win
 from freshviews.sources.messages import TICK_COLUMNS, encode_messages
 from freshviews.streaming import ingest, stateful
-from freshviews.streaming.ingest import parquet_stream
 
 TICK = ("symbol string, last_price double, price_change double, price_change_pct double, high_24h double, "
         "low_24h double, base_volume_24h double, quote_volume_24h double, num_trades_24h long, event_time timestamp, "
