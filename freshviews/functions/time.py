@@ -6,6 +6,8 @@ hours and minutes whatever zone the cluster's session is set to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds (UTC) to a timestamp."""
     ms = F.col(ms) if isinstance(ms, str) else ms
     return F.timestamp_millis(ms)
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant from ``YYYY-MM-DD[ HH:MM[:SS]]`` read as UTC, whatever the session zone."""
+    when = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    micros = int(when.timestamp()) * MICROS_PER_SECOND + when.microsecond
+    return F.timestamp_micros(F.lit(micros))

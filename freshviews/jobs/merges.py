@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshviews.functions.time import utc_date, utc_floor
+from freshviews.functions.time import utc_date, utc_floor, utc_instant
 from freshviews.jobs.sales import star_sql
 from freshviews.plans import dims
 from freshviews.plans import merge as mg
@@ -186,7 +186,7 @@ def merge_fact_fact(spark: SparkSession, base_dir: str, after: int = COLD_TICK_V
     ticks = _pairable_ticks(_ticks(spark, base_dir))
     msgs = _pairable_messages(read_table(spark, base_dir, TICKER_MESSAGES))
     a_old_cond = F.col("commit_id") <= F.lit(after)
-    b_old_cond = F.col("broker_ts") <= F.to_timestamp(F.lit(messages_until))
+    b_old_cond = F.col("broker_ts") <= utc_instant(messages_until)
     a_old, a_hot = ticks.where(a_old_cond), ticks.where(~a_old_cond)
     b_old, b_hot = msgs.where(b_old_cond), msgs.where(~b_old_cond)
     cold = store(spark, pair_ticks_messages(a_old, b_old), "tick-message-pairs")

@@ -6,11 +6,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from freshviews.session import build_session
+from freshviews.session import build_session, work_root
 
 
 def data_dir() -> str:
@@ -19,9 +18,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "freshviews-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="fv-tests-")})
+    session = build_session("local[4]", "freshviews-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
+    work_root(session)
     yield session
     session.stop()
 

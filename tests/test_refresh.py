@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from freshviews.jobs import refresh as jobs
 from freshviews.plans import movers as mv
 from freshviews.plans import refresh as rf
+from freshviews.session import work_root
 from freshviews.sources import versions
 
 
@@ -42,7 +43,7 @@ def test_refresh_skips_when_no_source_moved(spark, sf0001):
 
 def test_fresh_read_writes_nothing(spark, sf0001):
     df = jobs.fresh_read_sales_denorm(spark, sf0001)
-    root = spark.sparkContext.getCheckpointDir()
+    root = work_root(spark)
     before = _files(root)
     assert df.count() > 0
     assert _files(root) == before
