@@ -178,7 +178,7 @@ def refresh_audit(spark: SparkSession, base_dir: str, old: int = OLD_SALES_VERSI
     runs = audit.where(F.col("source_name") == SALES).select("run_id", "source_commit_id", "rows_added",
                                                               "rows_updated", "rows_excluded")
     first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    cold_rows = refresher.spark.read.parquet(refresher.result_path("sales_denorm", first)).count()
+    cold_rows = refresher.spark.read.parquet(refresher.stored_path("sales_denorm", first)).count()
     return (runs.where(F.col("run_id") == last).select(
         F.lit("sales_denorm").alias("model_name"), "source_commit_id", F.lit(cold_rows).cast("long").alias("cold_rows"),
         (F.lit(cold_rows) + F.col("rows_added") - F.col("rows_excluded")).cast("long").alias("fresh_rows"),

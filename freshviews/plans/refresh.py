@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -42,6 +43,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_excluded", T.LongType(), False),
     T.StructField("source_change_pct", T.DoubleType(), True),
     T.StructField("duration_ms", T.LongType(), False),
+    T.StructField("result_path", T.StringType(), True),
 ])
 
 
@@ -215,7 +217,9 @@ class Refresher:
 
     A run pins its source versions before reading, writes the result to a new
     version folder (never over the version a merge reads), and appends its
-    audit rows only after the result is written.
+    audit rows only after the result is written. Each attempt writes its own
+    folder, so a run that died before its audit rows is simply retried; the
+    unreferenced folder of the failed attempt is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -230,7 +234,13 @@ class Refresher:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
     def result_path(self, model: str, run_id: int) -> str:
-        return f"{self.root}/results/{model}/run_id={run_id}"
+        """The folder of one attempt at a run; a failed attempt's folder is never reused."""
+        return f"{self.root}/results/{model}/run_id={run_id}/attempt={uuid.uuid4().hex[:12]}"
+
+    def stored_path(self, model: str, run_id: int) -> str:
+        row = (self.audit().where((F.col("model_name") == model) & (F.col("run_id") == run_id))
+               .select("result_path").first())
+        return row["result_path"]
 
     def last_run(self, model: str):
         rows = (self.audit().where(F.col("model_name") == model)
@@ -247,7 +257,7 @@ class Refresher:
 
     def stored(self, model: str) -> DataFrame | None:
         last = self.last_run(model)
-        return None if last is None else self.spark.read.parquet(self.result_path(model, last["result_commit_id"]))
+        return None if last is None else self.spark.read.parquet(last["result_path"])
 
     def next_run_id(self) -> int:
         row = self.audit().agg(F.max("run_id")).first()[0]
@@ -274,7 +284,7 @@ class Refresher:
         added, updated, excluded = counts(result) if counts else (result.count(), 0, 0)
         duration = int((time.monotonic() - started) * 1000)
         rows = [(run_id, model, name, int(version), schema_fingerprint(df), run_id, None, strategy, mode,
-                 int(added), int(updated), int(excluded), change_pct, duration)
+                 int(added), int(updated), int(excluded), change_pct, duration, path)
                 for name, (df, version) in sources.items()]
         schema = T.StructType([f if f.name != "materialized_at" else T.StructField("materialized_at", T.TimestampType())
                                for f in AUDIT_SCHEMA.fields])

@@ -172,3 +172,38 @@ def test_tick_merges_equal_full_recompute(spark):
         pairs = mg.merge_fact_fact(jobs.pair_ticks_messages(a_old, b_old), a_old, a_hot, b_old, b_hot,
                                    jobs.pair_ticks_messages)
         assert _rows(pairs) == _rows(jobs.pair_ticks_messages(a, b))
+
+
+def test_event_time_read_misses_late_rows_that_the_commit_read_keeps(spark):
+    ticks = spark.createDataFrame(random_ticks(5), TICK)
+    exact = versions.appended(ticks, 6)
+    approx = versions.since_time(ticks, 6)
+    late = exact.where(F.col("event_time") <= F.lit(dt.datetime(2026, 3, 2) + dt.timedelta(minutes=3600)))
+    assert late.count() > 0
+    assert approx.join(late, list(late.columns), "left_semi").count() == 0
+
+
+def test_null_hot_key_removes_only_null_keyed_cold_rows(spark):
+    cold = spark.createDataFrame([("a", 1), (None, 2), ("b", None), (None, None)], "s string, t int")
+    hot = spark.createDataFrame([(None, None)], "s string, t int")
+    from freshviews.operators.joins import anti_join
+
+    kept = sorted((tuple(r) for r in anti_join(cold, hot, ["s", "t"]).collect()), key=repr)
+    assert kept == sorted([("a", 1), (None, 2), ("b", None)], key=repr)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(histories())
+def test_refreshes_in_a_row_stay_exact(spark, history):
+    facts, stores_log, products_log, _, new = history
+    sales = spark.createDataFrame(facts, SALES)
+    stores = spark.createDataFrame(stores_log, STORES)
+    products = spark.createDataFrame(products_log, PRODUCTS)
+    stored = sl.sales_denorm(sales, stores, products, 1)
+    for old, step in zip(range(1, new), range(2, new + 1)):
+        stored = spark.createDataFrame(stored.collect(), stored.schema)
+        ks = dims.changed_keys(stores, old, step, dims.STORE_ATTRS)
+        kp = dims.changed_keys(products, old, step, dims.PRODUCT_ATTRS)
+        touched = mg.touched_facts(sales, old, step, mg.affected_facts(sales, old, ks, kp))
+        stored = mg.merge_star(stored, touched, sl.stores_as_of(stores, step), sl.products_as_of(products, step))
+        assert _rows(stored) == _rows(sl.sales_denorm(sales, stores, products, step))

@@ -84,3 +84,20 @@ def test_freshness_labels(spark):
     current = spark.createDataFrame([("ticker", 12)], "source_name string, current_version long")
     out = {r.model_name: r.status for r in rf.freshness(audit, current).collect()}
     assert out == {"m": "invalid", "n": "invalid", "p": "fresh"}
+
+
+def test_failed_attempt_does_not_block_the_retry(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="fv-retry-")
+    r = rf.Refresher(spark, root)
+    ticks = spark.read.parquet(f"{sf0001}/ticker.parquet")
+
+    def failing():
+        # A result that fails while being written, as a lost job would.
+        return ticks.select((F.col("commit_id") / F.lit(0)).cast("long").alias("x")).where(
+            F.assert_true(F.lit(False)).isNull())
+
+    with pytest.raises(Exception):
+        r.run("top_movers", {"ticker": (ticks, 1300)}, failing, "FORCE_FULL", "full")
+    assert r.last_run("top_movers") is None
+    ok = r.run("top_movers", {"ticker": (ticks, 1300)}, lambda: mv.top_movers(ticks), "FORCE_FULL", "full")
+    assert ok.wrote and ok.run_id == 1 and ok.result.count() == 50
