@@ -16,6 +16,7 @@ import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,9 +229,10 @@ class Refresher:
         self.audit_path = f"{self.root}/audit"
 
     def audit(self) -> DataFrame:
+        """The audit rows written so far (none before the first run)."""
         try:
             return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
     def result_path(self, model: str, run_id: int) -> str:

@@ -49,10 +49,7 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            root = None
+        root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if root:

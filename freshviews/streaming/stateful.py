@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +21,14 @@ from freshviews.sources.sinks import overwrite_batch
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or ``None`` when nothing was written there yet.
+
+    Only a missing or empty path counts as "nothing yet"; any other error
+    (an unreachable store, say) propagates rather than resetting the state.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 
