@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,14 @@ def ingest_feed_frames(spark: SparkSession, base_dir: str, batch_id: int = 0) ->
     The result is the stored tick rows read back.
     """
     run = new_run_dir(spark, "feed-ingest")
-    frames = read_table(spark, base_dir, FEED_FRAMES)
-    overwrite_batch(feed.rejected_objects(frames), f"{run}/rejects", batch_id)
-    overwrite_batch(with_event_date(feed.accepted_ticks(frames)), f"{run}/ticker", batch_id,
-                    partition_cols=("event_date",))
+    # Both outputs come from one parse of the frames, kept for the two writes.
+    parsed = feed.parse_frames(read_table(spark, base_dir, FEED_FRAMES)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_batch(feed.rejected_objects(parsed), f"{run}/rejects", batch_id)
+        overwrite_batch(with_event_date(feed.accepted_ticks(parsed)), f"{run}/ticker", batch_id,
+                        partition_cols=("event_date",))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{run}/ticker").select(*feed.TICK_COLUMNS)
 
 

@@ -37,7 +37,13 @@ TICK_COLUMNS = ("symbol", "last_price", "price_change", "price_change_pct", "hig
 
 
 def parse_frames(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``objects``: the payload as an array of string maps, null when it is not a JSON array."""
+    """Add ``objects``: the payload as an array of string maps, null when it is not a JSON array.
+
+    Frames that already carry ``objects`` are returned as they are, so one
+    parse can feed several outputs.
+    """
+    if "objects" in frames.columns:
+        return frames
     return frames.withColumn("objects", F.from_json(F.col(payload), FRAME_SCHEMA))
 
 

@@ -42,3 +42,12 @@ def test_rank_within_groups_matches_window(spark):
     expected = df.select("id", F.rank().over(w.orderBy(F.abs("v").desc_nulls_last())).alias("rank"),
                          F.count(F.lit(1)).over(w).alias("n"))
     assert got == {r.id: (r.rank, r.n) for r in expected.collect()}
+
+
+def test_sales_sorted_by_date_returns_rows_in_position_order(spark, sf0001):
+    from freshviews.jobs.sales import sales_sorted_by_date
+
+    rows = sales_sorted_by_date(spark, sf0001).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.trans_date, r.transaction_id) for r in rows]
+    assert keys == sorted(keys)

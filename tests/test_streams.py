@@ -137,3 +137,22 @@ def test_publish_then_stream_ingest_round_trip(spark, sf0001):
     back = spark.read.parquet(f"{d}/table").select(*TICK_COLUMNS)
     assert back.exceptAll(ticks).count() == 0 and ticks.exceptAll(back).count() == 0
     assert os.path.isdir(f"{d}/table")
+
+
+def test_windowed_aggregations_stream_equals_batch(spark):
+    d = run_dir()
+    rows = [tick("A", m, 1 + m // 40, price=1.0 + m / 100.0, pct=(m % 7) - 3.0) for m in range(0, 200, 3)]
+    rows += [tick("B", 5, 4, price=float("nan")), tick("A", 7, 5, price=9.0), tick(None, 9, 5), tick("A", 11, 5)]
+    df = write_commits(spark, rows, f"{d}/in")
+    for name, fn, keys in (("bars", win.ohlcv_bars, ["symbol", "window_start"]),
+                           ("sliding", win.sliding_window_stats, ["symbol", "window_start"])):
+        q = stateful.start_changelog(fn(_files_stream(spark, f"{d}/in", df.schema)), f"{d}/{name}",
+                                     f"{d}/ck-{name}")
+        q.awaitTermination()
+        streamed = stateful.read_changelog(spark, f"{d}/{name}", keys)
+        batch = fn(df)
+        # Sums accumulate in another order across micro-batches; compare doubles to 9 places.
+        cols = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in batch.dtypes]
+        streamed, batch = streamed.select(*cols), batch.select(*cols)
+        assert streamed.exceptAll(batch).count() == 0
+        assert batch.exceptAll(streamed).count() == 0
