@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshviews.session import new_run_dir
 from freshviews.sources import feed, messages
@@ -79,7 +80,9 @@ def throttled_ingest(spark: SparkSession, base_dir: str, trigger: str = stream_i
         query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.parquet(f"{run}/ticker").select(*messages.TICK_COLUMNS, "batch_id")
+    schema = T.StructType([*messages.decode_ticks(read_table(spark, base_dir, TICKER_MESSAGES)).schema.fields,
+                           T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{run}/ticker").select(*messages.TICK_COLUMNS, "batch_id")
 
 
 def write_ticker_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:

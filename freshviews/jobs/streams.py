@@ -64,7 +64,8 @@ def idempotent_batch_write(spark: SparkSession, base_dir: str, replay_after: int
 
     write(ticks)
     write(ticks.where(F.col("commit_id") > F.lit(replay_after)))
-    return spark.read.parquet(sink).select(*TICK_COLUMNS)
+    # An explicit schema keeps the partition column's type (inference would read it as int).
+    return spark.read.schema(ticks.schema).parquet(sink).select(*TICK_COLUMNS)
 
 
 def write_stream_batch(batch: DataFrame, batch_id: int, path: str) -> None:

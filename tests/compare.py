@@ -66,3 +66,7 @@ def assert_same_rows(actual, expected, columns=None):
         only_e = [r for r in e if r not in sa][:5]
         raise AssertionError(
             f"rows differ: {len(a)} vs {len(e)}; columns={columns}\n only spark: {only_a}\n only duckdb: {only_e}")
+
+
+def duck_columns(con, sql):
+    return [d[0] for d in con.execute(sql).description]

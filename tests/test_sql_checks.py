@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import freshviews.jobs as jobs_pkg
-from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
+from tests.compare import assert_same_rows, duck, duck_columns, duck_rows, spark_rows
 
 
 def _cases():
@@ -27,7 +27,9 @@ def _cases():
 def test_job_matches_sql(spark, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     sql = getattr(module, f"{name.upper()}_SQL")
-    expected = duck_rows(duck(sf001), sql)
+    con = duck(sf001)
+    expected = duck_rows(con, sql)
+    assert df.columns == duck_columns(con, sql)
     assert_same_rows(spark_rows(df), expected, df.columns)
 
 
