@@ -36,13 +36,19 @@ def real_price(c: str = "last_price") -> Column:
     return F.when(~F.isnan(c), F.col(c))
 
 
-def ohlcv_bars(ticks: DataFrame, width: str = BAR_WIDTH) -> DataFrame:
+def ohlcv_bars(ticks: DataFrame, width: str = BAR_WIDTH, watermark_delay: str | None = None) -> DataFrame:
     """Open, high, low, close, stand-in volume and tick count per symbol per tumbling window.
 
     Open is the price of the earliest tick (ties: smaller commit, then smaller
     price), close of the latest (ties: greater commit, then greater price).
+
+    On a stream without ``watermark_delay`` every window stays in state, so
+    late rows are always counted; with it (for example ``"2 hours"``) Spark may
+    drop windows older than the delay and state stays bounded.
     """
     t = _priced(ticks).withColumn("trade_volume", trade_volume())
+    if watermark_delay:
+        t = t.withWatermark("event_time", watermark_delay)
     order = F.struct("event_time", "commit_id", "last_price")
     bars = t.groupBy("symbol", F.window("event_time", width).alias("w")).agg(
         F.min_by("last_price", order).alias("open"), F.max("last_price").alias("high"),
