@@ -60,6 +60,17 @@ def merge_top_k(cold_top: DataFrame, hot: DataFrame, fn: Model, order: Sequence[
     return top_k(union_all(cold_top, fn(hot).select(*cold_top.columns)), order, k)
 
 
+def merge_top_k_by_key(cold_state: DataFrame, hot: DataFrame, keys: Sequence[str],
+                       newest: Sequence[Column | str], rank: Model) -> DataFrame:
+    """Top k over each key's newest row, refreshed from the stored newest rows and the new rows.
+
+    The stored state holds every key's newest row, not only the top k, so a key
+    whose new row falls out of the ranking makes room for the next one;
+    ``rank`` filters and ranks the merged state at read time.
+    """
+    return rank(merge_latest_by_key(cold_state, hot, keys, newest))
+
+
 # --- the sales star --------------------------------------------------------------------------
 
 def affected_facts(sales: DataFrame, old: int, store_changes: DataFrame, product_changes: DataFrame) -> DataFrame:

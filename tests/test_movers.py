@@ -53,8 +53,9 @@ def test_rankings_with_k_2(spark):
         merged = mg.merge_top_k(mv.top_movers(old, 2), hot, lambda h: mv.mover_rows(mv.filter_movers(h)),
                                 mv.rank_order(), 2)
         assert [(r.symbol, r.price_change_pct) for r in merged.collect()] == by_tick
-        state = mg.merge_latest_by_key(mv.latest_tick_per_symbol(old), hot, ["symbol"], mv.NEWEST_ORDER)
-        assert [(r.symbol, r.price_change_pct) for r in mv.movers_from_latest(state, 2).collect()] == by_symbol
+        ranked = mg.merge_top_k_by_key(mv.latest_tick_per_symbol(old), hot, ["symbol"], mv.NEWEST_ORDER,
+                                       lambda state: mv.movers_from_latest(state, 2))
+        assert [(r.symbol, r.price_change_pct) for r in ranked.collect()] == by_symbol
 
 
 def test_late_hot_tick_never_replaces_newer_cold(spark):
