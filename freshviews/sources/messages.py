@@ -59,7 +59,7 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "
                     epoch_ms_to_timestamp(F.col("t.event_time_ms")).alias("event_time"))
 
 
-def _checks(value: str = "msg_value") -> list[tuple[str, Column]]:
+def _validity_rules(value: str = "msg_value") -> list[tuple[str, Column]]:
     t = F.col("t")
     checks = [
         ("bad_json", F.json_object_keys(value_text(value)).isNotNull()),
@@ -75,7 +75,7 @@ def validate(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     keep = ("kafka_partition", "kafka_offset")
     t = messages.select(*keep, F.col(value), decoded(value).alias("t"))
     reason = None
-    for name, ok in _checks(value):
+    for name, ok in _validity_rules(value):
         cond = ~F.coalesce(ok, F.lit(False))
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     return t.select(*keep, *[F.col(f"t.{c}").alias(c) for c in TICK_COLUMNS[:-1]],
