@@ -68,11 +68,20 @@ def sliding_window_stats(ticks: DataFrame, width: str = SLIDING_WIDTH, slide: st
 
 
 def session_window_stream(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Session statistics with Spark's ``session_window`` (for streams)."""
-    stats = _timed(ticks).groupBy("symbol", F.session_window("event_time", f"{gap_seconds} seconds").alias("s")).agg(
+    """Session statistics with Spark's ``session_window`` (for streams).
+
+    Spark keeps a tick that arrives exactly one gap after the previous one in
+    the same session; here a gap of a full ``gap_seconds`` or more starts a new
+    one. Timestamps have microsecond precision, so a window gap one microsecond
+    shorter gives that rule, and the microsecond is added back to the end.
+    """
+    gap_us = gap_seconds * MICROS_PER_SECOND - 1
+    session = F.session_window("event_time", f"{gap_us} microseconds").alias("s")
+    stats = _timed(ticks).groupBy("symbol", session).agg(
         F.count(F.lit(1)).alias("n_ticks"), F.min(real_price()).alias("min_last_price"),
         F.max(real_price()).alias("max_last_price"))
-    return stats.select("symbol", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    end = F.timestamp_micros(F.unix_micros(F.col("s.end")) + F.lit(1))
+    return stats.select("symbol", F.col("s.start").alias("session_start"), end.alias("session_end"),
                         "n_ticks", "min_last_price", "max_last_price")
 
 
