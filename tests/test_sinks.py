@@ -33,3 +33,21 @@ def test_month_partitions(spark, sf0001):
     stored = spark.read.parquet(path)
     assert stored.count() == sales.count()
     assert stored.where(F.col("trans_month") != F.trunc("trans_date", "month")).count() == 0
+
+
+def test_file_inventory_accounts_for_every_row(spark, sf0001):
+    from freshviews.jobs.ticks import file_inventory
+    from freshviews.sources.versions import file_inventory as inventory
+
+    ticks = spark.read.parquet(f"{sf0001}/ticker.parquet")
+    inv = file_inventory(spark, sf0001)
+    assert inv.agg(F.sum("record_count")).first()[0] == ticks.count()
+    per_commit = {r.added_commit_id: r.n for r in inv.groupBy("added_commit_id").agg(
+        F.sum("record_count").alias("n")).collect()}
+    assert per_commit == {r.commit_id: r["count"] for r in ticks.groupBy("commit_id").count().collect()}
+    # A table written one commit per batch lists one file set per commit.
+    path = tempfile.mkdtemp(prefix="fv-inv-") + "/t"
+    first = ticks.agg(F.min("commit_id")).first()[0]
+    ticks.where(F.col("commit_id") <= first + 50).write.partitionBy("commit_id").parquet(path)
+    files = inventory(spark.read.parquet(path)).collect()
+    assert all(f"commit_id={r.added_commit_id}" in r.file_path for r in files)
