@@ -77,12 +77,14 @@ def _scan():
         row, first, n, anchor = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 4
         runs = pa.StructArray.from_arrays(
             [pa.array(anchor.astype(np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(n, pa.int32())], ["anchor", "first", "windows"])
-        data, offsets = flat(texts)
-        data = data.tobytes()
-        split = [data[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        n_words, digests = [], []
+        for text in texts:  # one text at a time: the words of a whole batch would take many times its size
+            words = (text.as_py() or b"").split()
+            n_words.append(len(words))
+            digests.append(_digest(words))
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), runs)
         return pa.StructArray.from_arrays(
-            [pa.array(map(len, split), pa.int64()), pa.array(map(_digest, split), pa.string()), lists], ["n_words", "sha256", "runs"])
+            [pa.array(n_words, pa.int64()), pa.array(digests, pa.string()), lists], ["n_words", "sha256", "runs"])
 
     return scanned
 
