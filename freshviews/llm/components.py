@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and repeated edges do no harm. An empty edge table gives no rows.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(edges.distinct(), "links")
     before = None
     while True:
         edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "components")
