@@ -19,12 +19,16 @@ Files hold ascending document ids, and so do their names in order.
 from __future__ import annotations
 
 import functools
+import json
+import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +42,10 @@ MAGIC = b"packedid"
 READ_IDS = 1 << 20
 #: Documents that are tokenized in one call.
 BATCH = 64
+#: Pieces of text whose ids a worker remembers.
+KNOWN_PIECES = 250_000
+#: How byte-level tokenizers cut a text: English contractions, then letters, numbers or marks with a space before them, then white space.
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -98,24 +106,58 @@ class TokenFile:
         return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
+class TextEncoder:
+    """A tokenizer that remembers the ids of words.
+
+    A byte-level tokenizer cuts a text by the pattern ``PIECE`` and tokenizes
+    each piece by itself, so a frequent piece need be tokenized only once.
+    Texts that hold one of its added tokens are tokenized in one go, and so are
+    all texts if the tokenizer is of another kind.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        rules = json.loads(definition)
+        split = rules["pre_tokenizer"] or {}
+        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                         and not split.get("add_prefix_space") and not rules["normalizer"])
+        self.added = [t["content"] for t in rules["added_tokens"]]
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each whole text, without special tokens."""
+        whole = [not self.by_piece or any(t in text for t in self.added) for text in texts]
+        pieces = [[text] if w else regex.findall(PIECE, text) for text, w in zip(texts, whole, strict=True)]
+        new = list({p for own in pieces for p in own if p not in self.known})
+        self.known.update(zip(new, self._ids(new), strict=True))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in pieces]
+        if len(self.known) > KNOWN_PIECES:  # the first pieces seen hold the frequent ones
+            for piece in new:
+                del self.known[piece]
+        return ids
+
+
 @functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+def _encoder(definition: str) -> TextEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
+    return TextEncoder(definition)
 
 
 def load_definition(path: str) -> tuple[str, int]:
     """The tokenizer's JSON text, small enough to travel with each task, and its vocabulary size."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    return definition, _tokenizer(definition).get_vocab_size()
+    return definition, Tokenizer.from_str(definition).get_vocab_size()
 
 
 def encode_batches(definition: str, texts: Iterator[str | None]) -> Iterator[np.ndarray]:
     """Token ids of each text, tokenized whole, without special tokens; null counts as empty."""
-    tokenizer = _tokenizer(definition)
+    encoder = _encoder(definition)
     while batch := [t or "" for _, t in zip(range(BATCH), texts)]:
-        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-            yield np.array(encoding.ids, np.uint32)
+        yield from encoder.encode(batch)
 
 
 def _file_rows(shared, width: int, end_id: int):

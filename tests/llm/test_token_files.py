@@ -1,12 +1,12 @@
-import json
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from freshviews.llm.token_files import BLOCK_IDS, TokenFile, pack, read_token_files, unpack, write_token_files
+from freshviews.llm.token_files import BLOCK_IDS, TextEncoder, TokenFile, pack, read_token_files, unpack, write_token_files
 from freshviews.session import new_run_dir
 from tests.llm.odd_rows import SCHEMA, odd_documents, with_extra_columns
 
@@ -63,4 +63,16 @@ def test_empty_table(spark):
     path = new_run_dir(spark, "tokens")
     write_token_files(spark.createDataFrame([], SCHEMA), path, VOCABULARY)
     assert read_token_files(spark, path).count() == 0
-    assert json.loads(Tokenizer.from_file(VOCABULARY).to_str())["model"]["type"] == "BPE"
+
+
+def test_ids_by_piece_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr("freshviews.llm.token_files.KNOWN_PIECES", 50)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    assert encoder.by_piece
+    rng = random.Random(3)
+    pieces = ["a", "the", "It's", "'re", "12", "é", "東京", "\U0001f600", " ", " ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "\0", "²", "½", "e\u0301", "_", "!!", ".", "<|endoftext|>"]
+    for _ in range(100):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(40)]
+        expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == expected
