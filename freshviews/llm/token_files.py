@@ -43,7 +43,7 @@ READ_IDS = 1 << 20
 #: Documents that are tokenized in one call.
 BATCH = 64
 #: Pieces of text whose ids a worker remembers.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 800_000
 #: How byte-level tokenizers cut a text: English contractions, then letters, numbers or marks with a space before them, then white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
