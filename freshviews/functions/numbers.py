@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A decimal number with an optional exponent: no type suffixes, hexadecimal digits or names like NaN.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def is_finite(x: Column) -> Column:
@@ -15,8 +17,9 @@ def is_finite(x: Column) -> Column:
 
 
 def text_to_double(text: Column) -> Column:
-    """Parse text as a double; null when it is not a number."""
-    return text.try_cast("double")
+    """Parse text as a double; null when it is not a decimal number."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
 def text_is_finite_number(text: Column) -> Column:

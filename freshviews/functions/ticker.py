@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from freshviews.functions.numbers import is_finite
-
 # Thresholds of the movers model: absolute 24h change in percent and quote volume.
 MIN_ABS_CHANGE_PCT = 3.0
 MIN_QUOTE_VOLUME = 10_000_000.0
@@ -27,7 +25,7 @@ def is_mover(change_pct: Column | str = "price_change_pct",
              min_volume: float = MIN_QUOTE_VOLUME) -> Column:
     """Strict bounds on both measures; null or NaN fails (the result is never null)."""
     change, volume = _c(change_pct), _c(quote_volume)
-    passes = (is_finite(change) & is_finite(volume)
+    passes = (~F.isnan(change) & ~F.isnan(volume)
               & (F.abs(change) > F.lit(min_abs_change)) & (volume > F.lit(min_volume)))
     return F.coalesce(passes, F.lit(False))
 

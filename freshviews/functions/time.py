@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+# First and last millisecond of the years 1 to 9999.
+MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -29,9 +31,10 @@ def utc_floor(ts: Column | str, seconds: int) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds (UTC) to a timestamp."""
+    """Epoch milliseconds (UTC) to a timestamp; null outside the years 1 to 9999."""
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(ms)
+    valid = F.when(ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), ms)
+    return F.timestamp_millis(valid)
 
 
 def utc_instant(text: str) -> Column:

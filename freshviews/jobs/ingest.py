@@ -27,11 +27,11 @@ def ingest_feed_frames(spark: SparkSession, base_dir: str, batch_id: int = 0) ->
     parsed = feed.parse_frames(read_table(spark, base_dir, FEED_FRAMES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         overwrite_batch(feed.rejected_objects(parsed), f"{run}/rejects", batch_id)
-        overwrite_batch(with_event_date(feed.accepted_ticks(parsed)), f"{run}/ticker", batch_id,
-                        partition_cols=("event_date",))
+        ticks = feed.accepted_ticks(parsed)
+        overwrite_batch(with_event_date(ticks), f"{run}/ticker", batch_id, partition_cols=("event_date",))
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{run}/ticker").select(*feed.TICK_COLUMNS)
+    return spark.read.schema(ticks.schema).parquet(f"{run}/ticker").select(*feed.TICK_COLUMNS)
 
 
 def feed_ticker_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def frame_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_ticker_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted feed tickers as keyed messages ready for the topic."""
-    return messages.encode_messages(feed.accepted_ticks(read_table(spark, base_dir, FEED_FRAMES)))
+    return messages.encode_messages(feed.accepted_ticks(read_table(spark, base_dir, FEED_FRAMES), with_event_ms=True))
 
 
 def validate_ticker_messages(spark: SparkSession, base_dir: str) -> DataFrame:

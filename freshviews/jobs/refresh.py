@@ -167,10 +167,10 @@ def refresh_audit(spark: SparkSession, base_dir: str, old: int = OLD_SALES_VERSI
     refresher = rf.Refresher(spark, new_run_dir(spark, "sales-denorm"))
     cold = _bootstrap_star(refresher, spark, base_dir, old)
     sales, store_log, product_log = _sales(spark, base_dir)
-    new = versions.current_version(sales)
-    merged, counts, touched = star_step(cold, sales, store_log, product_log, old, new)
-    current = {SALES: new, STORE_VERSIONS: versions.current_version(store_log),
+    current = {SALES: versions.current_version(sales), STORE_VERSIONS: versions.current_version(store_log),
                PRODUCT_VERSIONS: versions.current_version(product_log)}
+    new = max(current.values())  # a dimension may have loads after the last sales
+    merged, counts, touched = star_step(cold, sales, store_log, product_log, old, new)
     refresher.run("sales_denorm", _sales_sources(spark, base_dir, lambda n, _d: current[n]), lambda: merged,
                   "DIMENSION_CHANGE", "incremental", counts)
     touched.unpersist()

@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshviews.functions.numbers import text_is_finite_number, text_is_integer, text_to_long
+from freshviews.functions.numbers import text_is_finite_number, text_is_integer, text_to_double, text_to_long
 from freshviews.functions.time import epoch_ms_to_timestamp
 
-FRAME_SCHEMA = "array<map<string,string>>"
+# JSON as the standard has it: no single quotes, no bare NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 QUOTE_SUFFIX = "USDT"
 MIN_QUOTE_VOLUME = 1_000_000.0
 
@@ -39,12 +40,17 @@ TICK_COLUMNS = ("symbol", "last_price", "price_change", "price_change_pct", "hig
 def parse_frames(frames: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``objects``: the payload as an array of string maps, null when it is not a JSON array.
 
+    An element that is not an object is a null map, which passes no filter.
+
     Frames that already carry ``objects`` are returned as they are, so one
     parse can feed several outputs.
     """
     if "objects" in frames.columns:
         return frames
-    return frames.withColumn("objects", F.from_json(F.col(payload), FRAME_SCHEMA))
+    # Elements are parsed one by one, so one that is no object costs only itself.
+    array = F.when(F.rtrim(F.col(payload)).endswith("]"), F.col(payload))
+    elements = F.from_json(array, "array<string>", STRICT_JSON)
+    return frames.withColumn("objects", F.transform(elements, lambda e: F.from_json(e, "map<string,string>", STRICT_JSON)))
 
 
 def symbol_ok(obj: Column) -> Column:
@@ -52,8 +58,7 @@ def symbol_ok(obj: Column) -> Column:
 
 
 def volume_ok(obj: Column) -> Column:
-    q = obj["q"].try_cast("double")
-    return F.coalesce(~F.isnan(q) & (q >= F.lit(MIN_QUOTE_VOLUME)), F.lit(False))
+    return F.coalesce(text_to_double(obj["q"]) >= F.lit(MIN_QUOTE_VOLUME), F.lit(False))
 
 
 def field_ok(obj: Column, field: str) -> Column:
@@ -89,17 +94,21 @@ def is_rejected(obj: Column) -> Column:
 def to_tick(obj: Column) -> list[Column]:
     """Columns of a tick row from an accepted feed object."""
     cols = [obj["s"].alias("symbol")]
-    cols += [obj[f].try_cast("double").alias(name) for f, name in DOUBLE_FIELDS]
+    cols += [text_to_double(obj[f]).alias(name) for f, name in DOUBLE_FIELDS]
     cols.append(text_to_long(obj["n"]).alias("num_trades_24h"))
     cols.append(epoch_ms_to_timestamp(text_to_long(obj["E"])).alias("event_time"))
     return cols
 
 
-def accepted_ticks(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Tick rows of every accepted object; a frame delivered twice gives its rows twice."""
+def accepted_ticks(frames: DataFrame, keep: tuple[str, ...] = (), with_event_ms: bool = False) -> DataFrame:
+    """Tick rows of every accepted object; a frame delivered twice gives its rows twice.
+
+    ``with_event_ms`` adds ``event_time_ms``, the event time as the feed sent it.
+    """
     parsed = parse_frames(frames)
     kept = parsed.select(*keep, F.explode(F.filter("objects", is_accepted)).alias("o"))
-    return kept.select(*keep, *to_tick(F.col("o")))
+    sent = [text_to_long(F.col("o")["E"]).alias("event_time_ms")] if with_event_ms else []
+    return kept.select(*keep, *to_tick(F.col("o")), *sent)
 
 
 def rejected_objects(frames: DataFrame) -> DataFrame:

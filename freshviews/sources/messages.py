@@ -47,22 +47,40 @@ def value_text(value: str = "msg_value") -> Column:
     return F.col(value).cast("string")
 
 
-def decoded(value: str = "msg_value") -> Column:
-    """The value parsed by the fixed schema (a struct; fields null when absent or mistyped)."""
-    return F.from_json(value_text(value), MESSAGE_VALUE_SCHEMA)
+# JSON types that each column type accepts, as Spark names them in a parsed value.
+JSON_TYPES = {"string": "^STRING$", "double": "^(BIGINT|DECIMAL|DOUBLE)", "bigint": "^BIGINT$"}
+
+
+def decoded(parsed: Column) -> Column:
+    """A parsed value by the fixed schema: a struct whose fields are null when absent or of another JSON type."""
+    fields = []
+    for field in MESSAGE_VALUE_SCHEMA.fields:
+        path, kind = f"$.{field.name}", field.dataType.simpleString()
+        json_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+        fields.append(F.when(json_type.rlike(JSON_TYPES[kind]), F.try_variant_get(parsed, path, kind)).alias(field.name))
+    return F.struct(*fields)
+
+
+def parse_values(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "msg_value") -> DataFrame:
+    """``keep`` with ``parsed``, the value as strict JSON (null when it is not), and ``t``, its fields."""
+    # The parser stops after the first value; as the only element of an array, text after it is an error.
+    array = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit("]")))
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull() & F.trim(value_text(value)).endswith("}")
+    parsed = messages.select(*keep, F.when(alone, F.try_variant_get(array, "$[0]", "variant")).alias("parsed"))
+    return parsed.select("*", decoded(F.col("parsed")).alias("t"))
 
 
 def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "msg_value") -> DataFrame:
     """Decode each message into the tick columns; ``event_time`` from epoch milliseconds."""
-    t = messages.select(*keep, decoded(value).alias("t"))
+    t = parse_values(messages, keep, value)
     return t.select(*keep, *[F.col(f"t.{c}").alias(c) for c in TICK_COLUMNS[:-1]],
                     epoch_ms_to_timestamp(F.col("t.event_time_ms")).alias("event_time"))
 
 
-def _validity_rules(value: str = "msg_value") -> list[tuple[str, Column]]:
+def _validity_rules() -> list[tuple[str, Column]]:
     t = F.col("t")
     checks = [
-        ("bad_json", F.json_object_keys(value_text(value)).isNotNull()),
+        ("bad_json", F.schema_of_variant("parsed").startswith("OBJECT")),
         ("symbol", t["symbol"].isNotNull() & (F.length(t["symbol"]) > 0)),
         ("event_time_ms", t["event_time_ms"].isNotNull()),
     ]
@@ -73,9 +91,9 @@ def _validity_rules(value: str = "msg_value") -> list[tuple[str, Column]]:
 def validate(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Decoded messages with ``reason``: null when valid, else the first failed check."""
     keep = ("kafka_partition", "kafka_offset")
-    t = messages.select(*keep, F.col(value), decoded(value).alias("t"))
+    t = parse_values(messages, keep, value)
     reason = None
-    for name, ok in _validity_rules(value):
+    for name, ok in _validity_rules():
         cond = ~F.coalesce(ok, F.lit(False))
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     return t.select(*keep, *[F.col(f"t.{c}").alias(c) for c in TICK_COLUMNS[:-1]],
@@ -94,9 +112,10 @@ def quarantined(messages: DataFrame) -> DataFrame:
 
 def encode_messages(ticks: DataFrame) -> DataFrame:
     """Keyed messages from tick rows: key is the symbol, value a JSON object of the ten fields."""
+    sent = F.col("event_time_ms") if "event_time_ms" in ticks.columns else F.unix_millis("event_time")
     value = F.to_json(F.struct(
         *[F.col(c) for c in ("symbol",) + PRICE_FIELDS + ("num_trades_24h",)],
-        F.unix_millis("event_time").alias("event_time_ms")))
+        sent.alias("event_time_ms")))
     return ticks.select(F.encode("symbol", "UTF-8").alias("msg_key"), F.encode(value, "UTF-8").alias("msg_value"))
 
 

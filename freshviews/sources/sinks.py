@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from freshviews.functions.time import utc_date
 
 TICK_TABLE_COLUMNS = (
-    ("symbol", "string", "Trading pair, e.g. BTCUSDT"),
+    ("symbol", "string", "Symbol of the traded pair"),
     ("last_price", "double", "Last traded price"),
     ("price_change", "double", "Absolute price change over 24 hours"),
     ("price_change_pct", "double", "Price change over 24 hours, in percent"),
@@ -90,12 +90,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id",
                     partition_cols: Sequence[str] = ()) -> None:
-    """Write one batch into its own partition, replacing what an earlier attempt wrote.
+    """Write one batch into its own folder, replacing all that an earlier attempt wrote there.
 
-    Dynamic partition overwrite touches only the partitions this batch writes,
-    so replaying a batch after a failure replaces its rows instead of adding
-    them again.
+    A replay with fewer partitions, or with no rows, leaves nothing of the
+    earlier attempt. Other batches are not touched.
     """
-    (df.withColumn(batch_col, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col, *partition_cols).parquet(path))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(f"{path}/{batch_col}={int(batch_id)}"))

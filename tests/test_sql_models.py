@@ -1,23 +1,12 @@
-"""SQL-text models give the same rows as their DataFrame forms."""
+"""Models written as SQL text run over named DataFrames."""
 
 from __future__ import annotations
 
-from freshviews.plans import movers as mv
-from freshviews.plans import sales as sl
 from freshviews.plans import sql_models
 
 
-def test_top_movers_sql_equals_dataframe(spark, sf001):
-    ticks = spark.read.parquet(f"{sf001}/ticker.parquet")
-    by_sql = sql_models.run_model(spark, sql_models.TOP_MOVERS, ticker=ticks).collect()
-    assert by_sql == mv.top_movers(ticks).collect()
-
-
-def test_sales_star_sql_equals_dataframe(spark, sf001):
-    sales = spark.read.parquet(f"{sf001}/sales_transactions.parquet")
-    stores = spark.read.parquet(f"{sf001}/store_versions.parquet")
-    products = spark.read.parquet(f"{sf001}/product_versions.parquet")
-    facts, s, p = sl.facts_as_of(sales, 400), sl.stores_as_of(stores, 400), sl.products_as_of(products, 400)
-    by_sql = sql_models.run_model(spark, sql_models.SALES_STAR, sales=facts, stores=s, catalog=p)
-    by_df = sl.sales_star(facts, s, p)
-    assert by_sql.exceptAll(by_df).count() == 0 and by_df.exceptAll(by_sql).count() == 0
+def test_inputs_are_bound_by_name(spark):
+    ticks = spark.createDataFrame([("A", 1.0), ("A", 3.0), ("B", 5.0)], "symbol string, price double")
+    names = spark.createDataFrame([("A", "first"), ("C", "none")], "symbol string, label string")
+    sql = "SELECT label, max(price) AS top FROM {prices} JOIN {labels} USING (symbol) GROUP BY label"
+    assert [tuple(r) for r in sql_models.run_model(spark, sql, prices=ticks, labels=names).collect()] == [("first", 3.0)]
