@@ -17,7 +17,7 @@ ATTRIBUTES = ("source", "lang", "topic")
 #: Largest relative distance from a target at which the fitting ends, and the most rounds it takes.
 TOLERANCE, MAX_ROUNDS = 0.001, 50
 #: Default targets are token shares to this power, which lifts small groups and lowers large ones.
-TEMPERATURE = 0.7
+TEMPERATURE = 0.85
 #: Cells that one task fits by itself.
 CELLS_PER_TASK = 500_000
 WORD = r"[^ \t-\r]+"
@@ -36,7 +36,7 @@ def count_cells(docs: DataFrame) -> DataFrame:
 
 
 def tempered_targets(cells: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-    """Targets ``attribute, value, share``: every value's token share to the power of ``temperature``, scaled to 1."""
+    """Targets ``attribute, value, share``: every value's token share to the power ``temperature``, scaled to 1."""
     sums = None
     for name in ATTRIBUTES:
         own = cells.groupBy(F.lit(name).alias("attribute"), F.col(name).alias("value")).agg(
