@@ -19,8 +19,10 @@ Files hold ascending document ids, and so do their names in order.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -28,7 +30,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,10 +43,10 @@ MAGIC = b"packedid"
 READ_IDS = 1 << 20
 #: Documents that are tokenized in one call.
 BATCH = 64
-#: Pieces of text whose ids a worker remembers.
-KNOWN_PIECES = 800_000
-#: How byte-level tokenizers cut a text: English contractions, then letters, numbers or marks with a space before them, then white space.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words whose ids a worker remembers.
+KNOWN_WORDS = 800_000
+#: Byte-level tokenizers never join what lies before such a space to what follows; the space belongs to the word after it.
+WORD_BREAK = re.compile(r" (?=\S)")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -109,34 +110,49 @@ class TokenFile:
 class TextEncoder:
     """A tokenizer that remembers the ids of words.
 
-    A byte-level tokenizer cuts a text by the pattern ``PIECE`` and tokenizes
-    each piece by itself, so a frequent piece need be tokenized only once.
-    Texts that hold one of its added tokens are tokenized in one go, and so are
-    all texts if the tokenizer is of another kind.
+    A byte-level tokenizer treats each word by itself (``WORD_BREAK``), so a
+    frequent word need be tokenized only once. Texts that hold one of its added
+    tokens are tokenized in one go, and so are all texts if the tokenizer is of
+    another kind.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         rules = json.loads(definition)
         split = rules["pre_tokenizer"] or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                         and not split.get("add_prefix_space") and not rules["normalizer"])
+        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                        and not split.get("add_prefix_space") and not rules["normalizer"])
         self.added = [t["content"] for t in rules["added_tokens"]]
+        space = "\u0120"  # how byte-level vocabularies write a space
+        self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of each word with a space before it."""
+        spaced = [w for w in words if " " in w]
+        self.known.update(zip(spaced, self._ids([" " + w for w in spaced]), strict=True))
+        # The others go in as one text. Each has one space, its first character, so tokens that start with one open the words.
+        plain = [w for w in words if " " not in w]
+        if plain:
+            ids = np.frombuffer(self._ids([" " + " ".join(plain)])[0], np.uint32)
+            edges = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(plain, (data[a:b] for a, b in itertools.pairwise(edges)), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text, without special tokens."""
-        whole = [not self.by_piece or any(t in text for t in self.added) for text in texts]
-        pieces = [[text] if w else regex.findall(PIECE, text) for text, w in zip(texts, whole, strict=True)]
-        new = list({p for own in pieces for p in own if p not in self.known})
-        self.known.update(zip(new, self._ids(new), strict=True))
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in pieces]
-        if len(self.known) > KNOWN_PIECES:  # the first pieces seen hold the frequent ones
-            for piece in new:
-                del self.known[piece]
+        whole = [not self.by_word or any(t in text for t in self.added) for text in texts]
+        cut = [[text] if w else WORD_BREAK.split(text) for text, w in zip(texts, whole, strict=True)]
+        first, rest = self._ids([words[0] for words in cut]), [words[1:] for words in cut]
+        new = {w for words in rest for w in words if w not in self.known}
+        self._learn(new)
+        ids = [np.frombuffer(a + b"".join(map(self.known.__getitem__, words)), np.uint32) for a, words in zip(first, rest, strict=True)]
+        if len(self.known) > KNOWN_WORDS:  # the first words seen hold the frequent ones
+            for word in new:
+                del self.known[word]
         return ids
 
 

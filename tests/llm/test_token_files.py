@@ -65,11 +65,11 @@ def test_empty_table(spark):
     assert read_token_files(spark, path).count() == 0
 
 
-def test_ids_by_piece_equal_those_of_whole_texts(monkeypatch):
-    monkeypatch.setattr("freshviews.llm.token_files.KNOWN_PIECES", 50)
+def test_ids_by_word_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr("freshviews.llm.token_files.KNOWN_WORDS", 50)
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
-    assert encoder.by_piece
+    assert encoder.by_word
     rng = random.Random(3)
     pieces = ["a", "the", "It's", "'re", "12", "é", "東京", "\U0001f600", " ", " ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "\0", "²", "½", "e\u0301", "_", "!!", ".", "<|endoftext|>"]
     for _ in range(100):
