@@ -148,7 +148,8 @@ def refresh_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_SALE
     else:
         compute, strategy, mode = (lambda: merged), "DIMENSION_CHANGE", "incremental"
     run = refresher.run("sales_denorm", _sales_sources(spark, base_dir, lambda n, _d: current[n]), compute,
-                        strategy, mode, counts, decision["max_change_pct"])
+                        strategy, mode, counts, decision["max_change_pct"],
+                        recompute=lambda: sl.sales_denorm(sales, store_log, product_log, new))
     touched.unpersist()
     return run.result
 
@@ -248,7 +249,8 @@ def refresh_top_movers_current(spark: SparkSession, base_dir: str, after: int =
         return r["rows_added"], r["rows_updated"], r["rows_excluded"]
 
     run = refresher.run("top_movers_current_state", {TICKER: (ticks, pinned)}, lambda: merged,
-                        "APPEND_ONLY", "incremental", counts)
+                        "APPEND_ONLY", "incremental", counts,
+                        recompute=lambda: mv.latest_tick_per_symbol(versions.as_of(ticks, pinned)))
     return mv.movers_from_latest(run.result)
 
 
@@ -296,12 +298,14 @@ def refresh_denorm_ticker(spark: SparkSession, base_dir: str, after: int = COLD_
         r = rf.diff_counts(semi_join(cold, hot_facts.select(*keys), keys), fresh_part, keys).first()
         return r["rows_added"], r["rows_updated"], r["rows_excluded"]
 
+    def recompute() -> DataFrame:
+        return tk.denorm_ticker(versions.as_of(ticks, pinned), exchanges, meta)
+
     if n_joins > max_joins or dims_moved:
-        compute, strategy, mode = (lambda: tk.denorm_ticker(versions.as_of(ticks, pinned), exchanges, meta)), \
-            "FORCE_FULL", "full"
+        compute, strategy, mode = recompute, "FORCE_FULL", "full"
     else:
         compute, strategy, mode = (lambda: merged), "DIMENSION_JOIN", "incremental"
-    return refresher.run("denorm_ticker", sources(pinned), compute, strategy, mode, counts).result
+    return refresher.run("denorm_ticker", sources(pinned), compute, strategy, mode, counts, recompute=recompute).result
 
 
 _LATEST_SALES = "(SELECT max(commit_id) FROM sales_transactions)"

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from freshviews.operators.latest import latest_per_key
 from freshviews.plans.dims import changed_keys, dim_as_of
+from freshviews.sources.tables import nothing_stored
 
 # Incremental refresh pays off only below this share of changed source rows (percent).
 MAX_CHANGE_PCT = 5.0
@@ -232,7 +233,9 @@ class Refresher:
         """The audit rows written so far (none before the first run)."""
         try:
             return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
     def result_path(self, model: str, run_id: int) -> str:
@@ -250,12 +253,16 @@ class Refresher:
         return rows[0] if rows else None
 
     def last_versions(self, model: str) -> dict[str, int]:
+        return {name: version for name, (version, _) in self.last_sources(model).items()}
+
+    def last_sources(self, model: str) -> dict[str, tuple[int, str]]:
+        """Version and schema fingerprint of each source that the model's last run read."""
         last = self.last_run(model)
         if last is None:
             return {}
         rows = (self.audit().where((F.col("model_name") == model) & (F.col("run_id") == last["run_id"]))
-                .select("source_name", "source_commit_id").collect())
-        return {r["source_name"]: r["source_commit_id"] for r in rows}
+                .select("source_name", "source_commit_id", "source_schema_hash").collect())
+        return {r["source_name"]: (r["source_commit_id"], r["source_schema_hash"]) for r in rows}
 
     def stored(self, model: str) -> DataFrame | None:
         last = self.last_run(model)
@@ -268,16 +275,23 @@ class Refresher:
     def run(self, model: str, sources: Mapping[str, tuple[DataFrame, int]],
             compute: Callable[[], DataFrame], strategy: str, mode: str,
             counts: Callable[[DataFrame], tuple[int, int, int]] | None = None,
-            change_pct: float | None = None) -> RunResult:
-        """Refresh ``model`` unless no source version moved since its last run.
+            change_pct: float | None = None, recompute: Callable[[], DataFrame] | None = None) -> RunResult:
+        """Refresh ``model`` unless no source changed version or schema since its last run.
 
         ``sources`` maps each source name to its DataFrame and pinned version.
         ``compute`` builds the new result from the pinned versions; ``counts``
         returns rows added, updated and excluded given the written result.
+        Rows stored under another source schema can't be merged with new ones:
+        after a schema change ``recompute`` builds the result instead, and all
+        its rows count as added. Without it, ``compute`` must not read the
+        stored result.
         """
-        pinned = {name: version for name, (_, version) in sources.items()}
-        if self.last_versions(model) == pinned:
+        pinned = {name: (version, schema_fingerprint(df)) for name, (df, version) in sources.items()}
+        last = self.last_sources(model)
+        if last == pinned:
             return RunResult(self.stored(model), None, False, "SKIP")
+        if recompute and any(name in last and last[name][1] != schema for name, (_, schema) in pinned.items()):
+            compute, counts, strategy, mode = recompute, None, "FORCE_FULL", "full"
         started = time.monotonic()
         run_id = self.next_run_id()
         path = self.result_path(model, run_id)

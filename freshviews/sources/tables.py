@@ -7,6 +7,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TICKER = "ticker"
@@ -33,3 +34,8 @@ def scan(spark: SparkSession, base: str, name: str, alias: str | None = None) ->
     """A table read by name, optionally aliased for use in ``spark.sql`` or joins."""
     df = read_table(spark, base, name)
     return df.alias(alias) if alias else df
+
+
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its path is missing or has no files yet, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -18,6 +18,7 @@ from freshviews.functions.time import utc_date
 from freshviews.operators.joins import anti_join
 from freshviews.operators.latest import latest_per_key
 from freshviews.sources.sinks import overwrite_batch
+from freshviews.sources.tables import nothing_stored
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,7 +29,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
 
 

@@ -14,6 +14,7 @@ from freshviews.plans import movers as mv
 from freshviews.plans import refresh as rf
 from freshviews.session import work_root
 from freshviews.sources import versions
+from freshviews.streaming.stateful import _read_or_none
 
 
 def _files(root):
@@ -101,3 +102,25 @@ def test_failed_attempt_does_not_block_the_retry(spark, sf0001):
     assert r.last_run("top_movers") is None
     ok = r.run("top_movers", {"ticker": (ticks, 1300)}, lambda: mv.top_movers(ticks), "FORCE_FULL", "full")
     assert ok.wrote and ok.run_id == 1 and ok.result.count() == 50
+
+
+def test_schema_change_recomputes_in_full(spark):
+    r = rf.Refresher(spark, tempfile.mkdtemp(prefix="fv-schema-"))
+    before = spark.createDataFrame([(1, 5)], "id int, commit_id long")
+    after = spark.createDataFrame([(1, 5), (2, 5)], "id long, commit_id long")
+    r.run("m", {"s": (before, 5)}, lambda: before, "FORCE_FULL", "full")
+    merge = lambda: pytest.fail("merged rows of two schemas")
+    run = r.run("m", {"s": (after, 5)}, merge, "APPEND_ONLY", "incremental", recompute=lambda: after)
+    assert run.wrote and run.strategy == "FORCE_FULL" and run.result.schema["id"].dataType.simpleString() == "bigint"
+    last = r.last_run("m")
+    assert (last.refresh_mode, last.rows_added) == ("full", 2)
+    assert not r.run("m", {"s": (after, 5)}, merge, "APPEND_ONLY", "incremental", recompute=merge).wrote
+
+
+def test_only_missing_files_count_as_nothing_stored(spark, tmp_path):
+    r = rf.Refresher(spark, str(tmp_path / "new"))
+    assert r.audit().count() == 0
+    assert _read_or_none(spark, str(tmp_path / "new")) is None
+    assert _read_or_none(spark, str(tmp_path)) is None
+    with pytest.raises(Exception):
+        _read_or_none(spark, "nosuchstore://bucket/state")
