@@ -1,11 +1,10 @@
 """Find benchmark items inside training documents, edited copies included.
 
-1. Count in the corpus how often every word n-gram of the benchmark occurs.
-2. The rarest n-grams of each item part are its seeds. They are chosen by rank,
-   not by a threshold, so an item copied into thousands of documents keeps seeds.
-3. A document sends only the passages around its seeds, which a join brings
+1. Every word n-gram of an item is a seed, whether it is rare or frequent: edits
+   can break any of them, and a copy is found by whichever are left.
+2. A document sends only the passages around its seeds, which a join brings
    together with the items that hold the same seeds.
-4. A Smith-Waterman alignment of words scores each passage against the item.
+3. A Smith-Waterman alignment of words scores each passage against the item.
 
 Tasks learn which n-grams matter from a bitmap of fixed size. Hash collisions
 there cost a little work; the joins that follow compare full hashes.
@@ -15,17 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
 from freshviews.llm.store import stored
-from freshviews.llm.words import ALPHANUMERIC, chunks, find_words, list_array, windows
+from freshviews.llm.words import ALPHANUMERIC, chunks, find_words, windows
 
 NGRAM = 3
-#: Seeds of one item part.
-SEEDS = 16
 #: Longest part of an item that is aligned as one; longer items have overlapping parts.
 PART_WORDS = 64
 #: Grid on which passages are cut, and the words that they have besides on either side.
@@ -77,21 +74,6 @@ def _found(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
 
 
-def _benchmark_grams(shared, ngram: int):
-    @arrow_udf("array<long>")
-    def grams(texts: pa.Array) -> pa.Array:
-        values, lengths = [], []
-        for chunk in chunks(texts):
-            words = find_words(chunk, ALPHANUMERIC)
-            at, found = windows(words, ngram)
-            hits = _found(shared.value, found)
-            values.append(found[hits].view(np.int64))
-            lengths.append(np.diff(np.searchsorted(at[hits], words.first)))
-        return list_array(pa.array(np.concatenate([np.zeros(0, np.int64), *values])), np.concatenate([np.zeros(0, np.int64), *lengths]))
-
-    return grams
-
-
 def _passages(shared, ngram: int):
     @arrow_udf("array<struct<passage: int, words: binary, seeds: array<long>>>")
     def passages(texts: pa.Array) -> pa.Array:
@@ -143,28 +125,21 @@ def _similarity(passages: pa.Array, parts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0), *scores]) / np.array([max(1, len(x) // 4) for x in b]))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM,
-                       seeds: int = SEEDS) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM) -> DataFrame:
     """``doc_id, item_id, similarity`` for every document that holds a benchmark item or most of one.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; case and
     punctuation don't matter. ``similarity`` is the alignment score over the
     words of the item, or of its best part where it has more than
-    ``PART_WORDS``. Rows with one id, null included, count as one document or
-    item. Items of fewer than ``ngram`` words and null or empty texts are never
+    ``PART_WORDS``. A copy must have ``ngram`` words in a row as in the item.
+    Rows with one id, null included, count as one document or item. Items of fewer than ``ngram`` words and null or empty texts are never
     reported; neither is anything where a table is empty.
     """
     parts = stored(benchmark.select("item_id", F.inline(_parts(ngram)(_words(F.col("text"))))), "benchmark-parts")
-    grams = parts.select("item_id", "part", F.explode(F.array_distinct("grams")).alias("gram"))
-    counts = (docs.select(F.explode(_benchmark_grams(_slots(grams), ngram)(_words(F.col("text")))).alias("gram"))
-              .groupBy("gram").agg(F.count("*").alias("n")))
-    # Partitioned by item and part, which have PART_WORDS n-grams at most.
-    rank = F.row_number().over(Window.partitionBy("item_id", "part").orderBy(F.coalesce("n", F.lit(0)), "gram"))
-    chosen = stored(grams.join(counts, "gram", "left").withColumn("rank", rank).where(F.col("rank") <= seeds)
-                    .select("item_id", "part", "gram").distinct(), "seeds")
+    seeds = stored(parts.select("item_id", "part", F.explode("grams").alias("gram")).distinct(), "seeds")
     passages = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                           F.inline(_passages(_slots(chosen), ngram)(_words(F.col("text")))))
-    pairs = (passages.withColumn("gram", F.explode("seeds")).join(chosen, "gram")
+                           F.inline(_passages(_slots(seeds), ngram)(_words(F.col("text")))))
+    pairs = (passages.withColumn("gram", F.explode("seeds")).join(seeds, "gram")
              .groupBy("doc_id", "text_hash", "passage", "item_id", "part").agg(F.first("words").alias("words")))
     items = parts.select("item_id", "part", F.col("words").alias("item_words")).dropDuplicates(["item_id", "part", "item_words"])
     same = pairs["item_id"].eqNullSafe(items["item_id"]) & (pairs["part"] == items["part"])

@@ -45,6 +45,25 @@ def test_copies_and_edited_copies_are_found(spark):
     assert sorted(r.doc_id for r in drop_contaminated(table, benchmark).collect()) == [6, 7, 8]
 
 
+def test_every_edited_or_shortened_copy_is_found(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [rng.choices(vocabulary, k=rng.randint(20, 64)) for _ in range(60)]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        for share in (0.1, 0.15, 0.2):
+            copy = list(item)
+            for at in rng.sample(range(len(item)), int(share * len(item))):
+                copy[at] = f"edit{at}"
+            expected.add((len(docs), i))
+            docs.append(rng.choices(vocabulary, k=80) + copy + rng.choices(vocabulary, k=80))
+        expected.add((len(docs), i))
+        docs.append(rng.choices(vocabulary, k=80) + item[: -(-len(item) * 6 // 10)])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = find_contamination(documents(spark, [" ".join(d) for d in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     item = " ".join(f"common{i}" for i in range(30))
     docs = documents(spark, [f"{i} {item} {i}" for i in range(300)] + ["another text altogether"])
