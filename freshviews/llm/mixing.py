@@ -18,6 +18,10 @@ ATTRIBUTES = ("source", "lang", "topic")
 TOLERANCE, MAX_ROUNDS = 0.001, 50
 #: Default targets are token shares to this power, which lifts small groups and lowers large ones.
 TEMPERATURE = 0.85
+#: Values with a smaller share of the tokens are lifted like one with this share, so a long tail of them is not.
+LEAST_SHARE = 0.01
+#: Share of the weight in the scarcest cells that may fall short, so that a few documents don't shrink the sample.
+SLACK = 0.01
 #: Cells that one task fits by itself.
 CELLS_PER_TASK = 500_000
 WORD = r"[^ \t-\r]+"
@@ -36,11 +40,16 @@ def count_cells(docs: DataFrame) -> DataFrame:
 
 
 def tempered_targets(cells: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-    """Targets ``attribute, value, share``: every value's token share to the power ``temperature``, scaled to 1."""
+    """Targets ``attribute, value, share``: every value's token share to the power ``temperature``, scaled to 1.
+
+    Values below ``LEAST_SHARE`` get the factor of a value with that share.
+    """
+    tokens = cells.agg(F.sum("tokens")).first()[0] or 1.0
     sums = None
     for name in ATTRIBUTES:
+        share = F.sum("tokens") / F.lit(tokens)
         own = cells.groupBy(F.lit(name).alias("attribute"), F.col(name).alias("value")).agg(
-            F.pow(F.sum("tokens"), F.lit(temperature)).alias("w"))
+            (share * F.pow(F.greatest(share, F.lit(LEAST_SHARE)), F.lit(temperature - 1))).alias("w"))
         sums = own if sums is None else sums.union(own)
     totals = sums.groupBy("attribute").agg(F.sum("w").alias("total"))
     return sums.join(totals, "attribute").select("attribute", "value", (F.col("w") / F.col("total")).alias("share"))
@@ -89,12 +98,30 @@ def rake(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return fitted
 
 
+def full_rate(fitted: DataFrame) -> float:
+    """The weight per token from which on a cell is kept whole.
+
+    It is the highest one, leaving out the scarcest cells while they hold no
+    more than ``SLACK`` of the weight together.
+    """
+    rate = F.col("weight") / F.col("tokens")
+    # Steps of a hundredth: a few thousand rows at most, however many cells there are.
+    steps = fitted.where("weight > 0").groupBy(F.floor(100 * F.ln(rate)).alias("step")).agg(
+        F.max(rate).alias("rate"), F.sum("weight").alias("weight")).orderBy(F.desc("step")).collect()
+    spare = SLACK * sum(s.weight for s in steps)
+    for step in steps:
+        spare -= step.weight
+        if spare < 0:
+            return step.rate
+    return 1.0
+
+
 def sample_mix(docs: DataFrame, targets: DataFrame | None = None, seed: int = 17) -> DataFrame:
     """A sample of ``docs(doc_id, text, source, lang)`` whose tokens follow the targets, with all its columns.
 
-    Tokens are counted as words. The cell that is scarcest against its weight
-    is kept whole and every other cell in proportion, so no document is
-    repeated. The draw hashes id and text: it gives the same sample again after
+    Tokens are counted as words. Cells that are scarce against their weight are
+    kept whole and the others in proportion (see :func:`full_rate`), so no
+    document is repeated. The draw hashes id and text: it gives the same sample again after
     a lost executor, and repeated rows stay or go together. Nulls are values of
     their own. Documents without a word carry no weight and are left out.
     An empty table stays empty.
@@ -104,7 +131,7 @@ def sample_mix(docs: DataFrame, targets: DataFrame | None = None, seed: int = 17
     cells = stored(count_cells(measured), "cells")
     fitted = rake(cells, tempered_targets(cells) if targets is None else targets)
     rate = F.col("weight") / F.col("tokens")
-    most = fitted.agg(F.max(rate)).first()[0] or 1.0
+    most = full_rate(fitted)
     kept = stored(fitted.select(*[F.col(a).alias(f"__{a}") for a in ATTRIBUTES], (rate / F.lit(most)).alias("__probability")), "probabilities")
     same = (docs["source"].eqNullSafe(kept["__source"]) & docs["lang"].eqNullSafe(kept["__lang"])
             & topic(docs["text"]).eqNullSafe(kept["__topic"]))

@@ -43,6 +43,17 @@ def test_sampled_tokens_follow_the_targets(spark):
     assert abs(sum(r.source == "large" for r in kept) / len(kept) - 0.1) < 0.02
 
 
+def test_small_sources_hardly_change_how_much_is_kept(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "concat('some words of text ', id) AS text", "if(id % 4 = 0, 'a', 'b') AS source", "if(id % 5 = 0, 'fr', 'en') AS lang")
+    one = spark.range(1).selectExpr("-1L AS doc_id", "'a short text' AS text", "'new' AS source", "'en' AS lang")
+    tail = spark.range(2000).selectExpr("-id AS doc_id", "concat('some words of text ', id) AS text", "concat('t', id) AS source", "'en' AS lang")
+    kept = sample_mix(docs).count()
+    assert kept > 10_000
+    assert abs(sample_mix(docs.union(one)).count() / kept - 1) < 0.02
+    assert sample_mix(docs.union(tail)).where("source IN ('a', 'b')").count() > 0.6 * kept
+
+
 def test_odd_rows(spark):
     docs = with_extra_columns(odd_documents(spark))
     kept = sample_mix(docs)
