@@ -176,9 +176,11 @@ def _buckets(codes: DataFrame, bucket_rows: int) -> DataFrame:
     # There are at most 4 * 2^16 buckets, so this list is small enough to broadcast whatever the input.
     large = keyed.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket", F.lit(True).alias("large"))
     part = rest // blocks
+    # Ids of split buckets start above all plain ones, so no bucket holds a fingerprint twice.
+    above = (blocks << BLOCK) >> (part + 2)
     second = [
         F.shiftrightunsigned("rest", part * i).bitwiseAND(F.lit((1 << part) - 1)) + F.lit(i << part)
-        + F.shiftleft(F.col("bucket") + 1, part + 2)
+        + F.shiftleft(F.col("bucket") + above, part + 2)
         for i in range(blocks)]
     bucket = F.explode(F.when(F.col("large"), F.array(*second)).otherwise(F.array(F.col("bucket"))))
     return keyed.join(F.broadcast(large), "bucket", "left").select("code", bucket.alias("bucket"))

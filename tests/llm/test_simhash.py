@@ -53,6 +53,20 @@ def test_components_equal_a_comparison_of_all_pairs(spark, bucket_rows):
     assert found(df) == sorted(expected, key=str)
 
 
+def test_split_buckets_stay_apart_from_the_others(spark, monkeypatch):
+    monkeypatch.setattr("freshviews.llm.simhash.fingerprint", lambda text, shingle: text.cast("long"))
+    rng = random.Random(9)
+    codes = []
+    for low in range(3, 15):
+        for _ in range(12):
+            code = rng.getrandbits(31) << 32 | (low + 1 & 3) << 30 | rng.getrandbits(12) << 16 | low
+            codes += [code, code ^ 1 << rng.randint(32, 62)]
+    codes = sorted(set(codes))
+    group = {c: min(d for d in codes if (c ^ d).bit_count() <= 3) for c in codes}
+    rows = near_duplicates(spark.createDataFrame([(c, str(c)) for c in codes], "doc_id long, text string"), bucket_rows=10).collect()
+    assert {r.doc_id: r.component_id for r in rows} == group
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     expected = plain_components([(r.doc_id, r.text) for r in docs.collect()])
