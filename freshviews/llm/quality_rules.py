@@ -1,7 +1,9 @@
 """Quality rules: counts of words, symbols and repetition, then a perplexity band for each language.
 
 Two passes over the texts: one counts the language models
-(:mod:`freshviews.llm.perplexity`), one measures every document. The bands come
+(:mod:`freshviews.llm.perplexity`), one measures every document. Every language
+has a model of its own; where they don't fit into memory together, groups of
+languages take turns. The bands come
 from the measures of all documents, so they follow the corpus.
 """
 
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from freshviews.llm.perplexity import fit_models
+from freshviews.llm.perplexity import fit_models, language_groups
 from freshviews.llm.store import keep_rows, stored
 from freshviews.llm.words import Chunk, Words, chunks, find_words, range_hashes, windows
 
@@ -21,8 +23,6 @@ MIN_WORDS = 10
 REPEAT_WORDS = 5
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
-#: Languages with a model of their own, the most frequent ones; the others share one.
-LANGUAGES = 32
 #: A band reaches ``BAND_WIDTH`` spreads of a text of its length from the language's median, and ``BAND_SLACK`` bits more.
 BAND_WIDTH, BAND_SLACK = 5.0, 0.02
 
@@ -111,16 +111,21 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
     if their ``bits`` (the logarithm of the perplexity, per character run) lie
     within their language's band. Short texts vary more, so the band narrows
     with the square root of the length. Null texts are empty and fail; null
-    languages share the model of the rare ones. An empty table gives no rows.
+    is a language of its own. An empty table gives no rows.
     """
     session = docs.sparkSession
-    own = [r[0] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    language = F.when(F.col("lang").isin(own), F.concat(F.lit("="), "lang")).otherwise("rare")
+    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("none"))
     keyed = docs.select("doc_id", "text", language.alias("language"))
-    models = session.sparkContext.broadcast(fit_models(keyed))
-    measures = stored(keyed.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
-        _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
+    sizes = keyed.groupBy("language").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).collect()
+    groups = language_groups({r["language"]: r["size"] for r in sizes})
+    measures = None
+    for group in groups or [[]]:
+        own = keyed if len(groups) < 2 else keyed.where(F.col("language").isin(group))
+        models = session.sparkContext.broadcast(fit_models(own))
+        measured = stored(own.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
+            _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
+        measures = measured if measures is None else measures.union(measured)
     centers = measures.groupBy("language").agg(F.percentile_approx("bits", 0.5, 1000).alias("center"))
     away = F.abs(F.col("bits") - F.col("center"))
     placed = measures.join(centers, "language", "left")
