@@ -13,16 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshviews.llm import (decontamination, line_templates, mixing, quality_rules, resampling, simhash, substrings,
-                            token_files, token_totals, warc)
+from freshviews.llm import (decontamination, line_templates, mixing, packing, phrases, quality_rules, resampling, simhash,
+                            substrings, token_files, token_totals, warc)
 from freshviews.session import new_run_dir
 from freshviews.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Vocabulary of packed sequences, and the id that ends each of their documents.
+SEQUENCE_VOCABULARY, SEQUENCE_END = "word_bpe_49k.json", 1
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +89,14 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left without it."""
     return substrings.drop_repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's phrases of two and three words whose parts rarely occur without each other."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The training sequence of 4096 tokens, and the place in it, of every piece of every document."""
+    path = tokenizer_path or vocabulary_path(SEQUENCE_VOCABULARY)
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), path, SEQUENCE_END)

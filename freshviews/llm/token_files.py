@@ -18,35 +18,23 @@ Files hold ascending document ids, and so do their names in order.
 
 from __future__ import annotations
 
-import functools
-import itertools
-import json
-import os
-import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from freshviews.llm.store import stored
+from freshviews.llm.word_encoder import encoder, load_definition
 
 BLOCK_IDS = 1 << 15
 TRAILER = "<8sIIQQQ"
 MAGIC = b"packedid"
 #: Ids that a sequential read unpacks at a time.
 READ_IDS = 1 << 20
-#: Documents that are tokenized in one call.
-BATCH = 64
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 800_000
-#: Byte-level tokenizers never join what lies before such a space to what follows; the space belongs to the word after it.
-WORD_BREAK = re.compile(r" (?=\S)")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -107,107 +95,35 @@ class TokenFile:
         return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
-class TextEncoder:
-    """A tokenizer that remembers the ids of words.
-
-    A byte-level tokenizer treats each word by itself (``WORD_BREAK``), so a
-    frequent word need be tokenized only once. Texts that hold one of its added
-    tokens are tokenized in one go, and so are all texts if the tokenizer is of
-    another kind.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        rules = json.loads(definition)
-        split = rules["pre_tokenizer"] or {}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not rules["normalizer"])
-        self.added = [t["content"] for t in rules["added_tokens"]]
-        space = "\u0120"  # how byte-level vocabularies write a space
-        self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(self.tokenizer.get_vocab_size())])
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of each word with a space before it."""
-        spaced = [w for w in words if " " in w]
-        self.known.update(zip(spaced, self._ids([" " + w for w in spaced]), strict=True))
-        # The others go in as one text. Each has one space, its first character, so tokens that start with one open the words.
-        plain = [w for w in words if " " not in w]
-        if plain:
-            ids = np.frombuffer(self._ids([" " + " ".join(plain)])[0], np.uint32)
-            edges = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.known.update(zip(plain, (data[a:b] for a, b in itertools.pairwise(edges)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each whole text, without special tokens."""
-        whole = [not self.by_word or any(t in text for t in self.added) for text in texts]
-        cut = [[text] if w else WORD_BREAK.split(text) for text, w in zip(texts, whole, strict=True)]
-        first, rest = self._ids([words[0] for words in cut]), [words[1:] for words in cut]
-        new = {w for words in rest for w in words if w not in self.known}
-        self._learn(new)
-        ids = [np.frombuffer(a + b"".join(map(self.known.__getitem__, words)), np.uint32) for a, words in zip(first, rest, strict=True)]
-        if len(self.known) > KNOWN_WORDS:  # the first words seen hold the frequent ones
-            for word in new:
-                del self.known[word]
-        return ids
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> TextEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-    return TextEncoder(definition)
-
-
-def load_definition(path: str) -> tuple[str, int]:
-    """The tokenizer's JSON text, small enough to travel with each task, and its vocabulary size."""
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
-    return definition, Tokenizer.from_str(definition).get_vocab_size()
-
-
-def encode_batches(definition: str, texts: Iterator[str | None]) -> Iterator[np.ndarray]:
-    """Token ids of each text, tokenized whole, without special tokens; null counts as empty."""
-    encoder = _encoder(definition)
-    while batch := [t or "" for _, t in zip(range(BATCH), texts)]:
-        yield from encoder.encode(batch)
-
-
 def _file_rows(shared, width: int, end_id: int):
     """Turns a task's sorted documents into the rows of its file."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids: list[np.ndarray] = []
         nulls: list[np.ndarray] = []
-        lengths: list[int] = []
-        blocks, total = 0, 0
-        waiting: list[np.ndarray] = []
-        held = 0
+        lengths: list[np.ndarray] = []
+        blocks = 0
+        waiting = np.zeros(0, np.uint32)
         row = lambda data: pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
         for batch in batches:
             ids = batch["doc_id"]
             nulls.append(ids.is_null().to_numpy(zero_copy_only=False))
             doc_ids.append(ids.fill_null(0).to_numpy())
-            for tokens in encode_batches(shared.value, (t.as_py() for t in batch["text"])):
-                waiting += [tokens, np.array([end_id], np.uint32)]
-                lengths.append(len(tokens) + 1)
-                held += len(tokens) + 1
-                if held >= BLOCK_IDS:
-                    joined = np.concatenate(waiting)
-                    for at in range(0, held - BLOCK_IDS + 1, BLOCK_IDS):
-                        yield row(pack(joined[at : at + BLOCK_IDS], width))
-                        blocks += 1
-                    waiting, held = [joined[held - held % BLOCK_IDS :]], held % BLOCK_IDS
+            for tokens, ends in encoder(shared.value).encode(batch["text"]):
+                lengths.append(np.diff(ends) + 1)
+                waiting = np.concatenate([waiting, np.insert(tokens, ends[1:], np.uint32(end_id))])
+                full = len(waiting) - len(waiting) % BLOCK_IDS
+                for at in range(0, full, BLOCK_IDS):
+                    yield row(pack(waiting[at : at + BLOCK_IDS], width))
+                    blocks += 1
+                waiting = waiting[full:]
         if lengths:
-            if held:
-                yield row(pack(np.concatenate(waiting), width))
+            if len(waiting):
+                yield row(pack(waiting, width))
                 blocks += 1
-            ends = np.cumsum(lengths, dtype="<i8")
+            ends = np.cumsum(np.concatenate(lengths), dtype="<i8")
             yield row(np.concatenate(doc_ids).astype("<i8").tobytes() + np.concatenate(nulls).astype("u1").tobytes() + ends.tobytes())
-            yield row(struct.pack(TRAILER, MAGIC, 1, width, len(lengths), int(ends[-1]), blocks))
+            yield row(struct.pack(TRAILER, MAGIC, 1, width, len(ends), int(ends[-1]), blocks))
 
     return rows
 

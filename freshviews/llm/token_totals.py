@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from freshviews.llm.token_files import encode_batches, load_definition
+from freshviews.llm.word_encoder import encoder, load_definition
 
 KEYS = ("source", "lang", "tokenizer_version")
 COMMITS = "batch_id string, attempt string, committed_at timestamp"
@@ -30,8 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> Column:
 
     @arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        lengths = (len(ids) for ids in encode_batches(shared.value, (t.as_py() for t in texts)))
-        return pa.array(np.fromiter(lengths, np.int64, len(texts)))
+        lengths = [np.diff(ends) for _, ends in encoder(shared.value).encode(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *lengths]))
 
     return counted(docs["text"])
 
