@@ -33,8 +33,9 @@ MAX_WORDS = 3
 #: Share of a phrase's occurrences, in percent, that lie in one longer phrase when it is only a part of that.
 PART_PERCENT = 50
 TOP = 2000
-#: N-grams that one hash partition should get, and that a task holds before it passes them on.
-PARTITION_GRAMS, HELD_GRAMS = 1 << 21, 1 << 22
+#: N-grams that one hash partition should get, and that a task holds before it passes them on; and the text it holds with them.
+PARTITION_GRAMS, HELD_GRAMS = 1 << 21, 1 << 21
+HELD_BYTES = 1 << 26
 MAX_PARTITION_BITS = 20
 #: How far a summary's capacity exceeds its n-grams divided by MIN_COUNT. More room, fewer rare survivors.
 EXCESS = 4
@@ -175,12 +176,12 @@ def _count_survivors(shared, max_words: int):
             data, hashes, start, end, lang = (np.concatenate(x) for x in zip(*waiting, strict=True))
             _, first, n = np.unique(hashes, return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(names).take(pa.array(lang[first])), _slices(data, start[first], end[first]), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+                [pa.array(names).take(pa.array(lang[first])), _slices(data, start[first].astype(np.int64), end[first].astype(np.int64)), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
         for batch in batches:
             named = batch["lang"].dictionary_encode()
             base = len(names)
-            language = named.indices.to_numpy().astype(np.int64) + base
+            language = named.indices.to_numpy() + np.int32(base)
             names += named.dictionary.to_pylist()
             total = np.zeros(len(named.dictionary), np.int64)
             for chunk, grams in _grams(batch, max_words):
@@ -188,9 +189,10 @@ def _count_survivors(shared, max_words: int):
                 np.add.at(total, own - base, grams.n_words)
                 slot = grams.hash >> np.uint64(64 - SLOT_BITS)
                 hit = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
-                waiting.append((grams.data, grams.hash[hit], grams.start[hit] + size, grams.end[hit] + size, own[grams.row[hit]]))
+                start, end = ((at[hit] + size).astype(np.uint32) for at in (grams.start, grams.end))
+                waiting.append((grams.data, grams.hash[hit], start, end, own[grams.row[hit]]))
                 held, size = held + len(hit), size + len(grams.data)
-                if held >= HELD_GRAMS:
+                if held >= HELD_GRAMS or size >= HELD_BYTES:
                     yield rows()
                     waiting, held, size = [], 0, 0
             yield pa.RecordBatch.from_arrays([named.dictionary, pa.array([b""] * len(total), pa.binary()), pa.array(total)], ["lang", "phrase", "n"])
