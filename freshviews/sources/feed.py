@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshviews.functions.json import only_value
 from freshviews.functions.numbers import text_is_finite_number, text_is_integer, text_to_double, text_to_long
 from freshviews.functions.time import epoch_ms_to_timestamp
 
-# JSON as the standard has it: no single quotes, no bare NaN.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 QUOTE_SUFFIX = "USDT"
 MIN_QUOTE_VOLUME = 1_000_000.0
 
@@ -47,10 +46,14 @@ def parse_frames(frames: DataFrame, payload: str = "payload") -> DataFrame:
     """
     if "objects" in frames.columns:
         return frames
-    # Elements are parsed one by one, so one that is no object costs only itself.
-    array = F.when(F.rtrim(F.col(payload)).endswith("]"), F.col(payload))
-    elements = F.from_json(array, "array<string>", STRICT_JSON)
-    return frames.withColumn("objects", F.transform(elements, lambda e: F.from_json(e, "map<string,string>", STRICT_JSON)))
+    sound = only_value(F.col(payload), "array<map<string,string>>")
+    # Only frames with elements of other kinds are parsed again, keeping each element's kind.
+    mixed = F.transform(only_value(F.col(payload), "array<variant>"), _as_object)
+    return frames.withColumn("objects", F.coalesce(sound, mixed))
+
+
+def _as_object(element: Column) -> Column:
+    return F.when(F.schema_of_variant(element).startswith("OBJECT"), F.try_variant_get(element, "$", "map<string,string>"))
 
 
 def symbol_ok(obj: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshviews.functions.json import only_value
 from freshviews.functions.numbers import is_finite
 from freshviews.functions.time import epoch_ms_to_timestamp
 
@@ -47,27 +48,21 @@ def value_text(value: str = "msg_value") -> Column:
     return F.col(value).cast("string")
 
 
-# JSON types that each column type accepts, as Spark names them in a parsed value.
-JSON_TYPES = {"string": "^STRING$", "double": "^(BIGINT|DECIMAL|DOUBLE)", "bigint": "^BIGINT$"}
-
-
-def decoded(parsed: Column) -> Column:
-    """A parsed value by the fixed schema: a struct whose fields are null when absent or of another JSON type."""
-    fields = []
-    for field in MESSAGE_VALUE_SCHEMA.fields:
-        path, kind = f"$.{field.name}", field.dataType.simpleString()
-        json_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-        fields.append(F.when(json_type.rlike(JSON_TYPES[kind]), F.try_variant_get(parsed, path, kind)).alias(field.name))
-    return F.struct(*fields)
+# The symbol keeps its JSON type while parsing, so that a number isn't taken for a text.
+PARSED_SCHEMA = ", ".join(f"{f.name}: {'variant' if f.name == 'symbol' else f.dataType.simpleString()}"
+                          for f in MESSAGE_VALUE_SCHEMA.fields)
 
 
 def parse_values(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "msg_value") -> DataFrame:
-    """``keep`` with ``parsed``, the value as strict JSON (null when it is not), and ``t``, its fields."""
-    # The parser stops after the first value; as the only element of an array, text after it is an error.
-    array = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit("]")))
-    alone = F.try_variant_get(array, "$[1]", "variant").isNull() & F.trim(value_text(value)).endswith("}")
-    parsed = messages.select(*keep, F.when(alone, F.try_variant_get(array, "$[0]", "variant")).alias("parsed"))
-    return parsed.select("*", decoded(F.col("parsed")).alias("t"))
+    """``keep`` with ``t``, the value's fields: null unless the value is a JSON object.
+
+    A field that is absent or of another JSON type is null. Of a repeated field
+    the last one counts.
+    """
+    parsed = messages.select(*keep, only_value(value_text(value), f"struct<{PARSED_SCHEMA}>").alias("t"))
+    is_text = F.schema_of_variant("t.symbol") == "STRING"
+    symbol = F.when(is_text, F.try_variant_get("t.symbol", "$", "string"))
+    return parsed.withColumn("t", F.when(F.col("t").isNotNull(), F.col("t").withField("symbol", symbol)))
 
 
 def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "msg_value") -> DataFrame:
@@ -80,7 +75,7 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "
 def _validity_rules() -> list[tuple[str, Column]]:
     t = F.col("t")
     checks = [
-        ("bad_json", F.schema_of_variant("parsed").startswith("OBJECT")),
+        ("bad_json", t.isNotNull()),
         ("symbol", t["symbol"].isNotNull() & (F.length(t["symbol"]) > 0)),
         ("event_time_ms", t["event_time_ms"].isNotNull()),
     ]

@@ -64,3 +64,31 @@ def test_a_smaller_replay_leaves_nothing_behind(spark):
     assert read() == {(1, 0), (2, 0), (2, 1)}
     write(1, 0)
     assert read() == {(2, 0), (2, 1)}
+
+
+def test_white_space_around_frames_and_messages_is_ignored(spark):
+    around = ["", "\n", "\r\n", "\t", " \n\t\r "]
+    df = frames(spark, *[a + json.dumps([GOOD]) + b for a in around for b in around])
+    assert feed.accepted_ticks(df).count() == len(around) ** 2
+    assert feed.rejected_objects(df).count() == 0
+    values = [a + '{"symbol": "A", "event_time_ms": 1000}' + b for a in around for b in around]
+    rows = spark.createDataFrame([(v.encode(),) for v in values], "msg_value binary")
+    assert [r.symbol for r in messages.decode_ticks(rows).collect()] == ["A"] * len(values)
+
+
+def test_more_than_one_value_is_no_json(spark):
+    one = json.dumps([GOOD])
+    df = frames(spark, one + one, f"{one},{one}", one + " ]", "", None)
+    assert feed.accepted_ticks(df).count() == 0 and feed.rejected_objects(df).count() == 5
+    values = ['{"symbol": "A"}{"symbol": "B"}', '{"symbol": "A"},{"symbol": "B"}', '{"symbol": "A"}]', "", None, "null"]
+    rows = spark.createDataFrame([(None if v is None else v.encode(),) for v in values], "msg_value binary")
+    assert {r.symbol for r in messages.decode_ticks(rows).collect()} == {None}
+
+
+def test_a_text_that_holds_an_object_is_no_object(spark):
+    assert feed.accepted_ticks(frames(spark, json.dumps([json.dumps(GOOD), GOOD]))).count() == 1
+
+
+def test_the_last_of_a_repeated_field_counts(spark):
+    rows = spark.createDataFrame([(b'{"symbol": "A", "last_price": 1, "symbol": "B", "last_price": 2}',)], "msg_value binary")
+    assert [(r.symbol, r.last_price) for r in messages.decode_ticks(rows).collect()] == [("B", 2.0)]
