@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshviews.operators.latest import latest_per_key
+from freshviews.plans import movers as mv
 from freshviews.session import new_run_dir
 from freshviews.sources import feed, messages
 from freshviews.sources.sinks import (append_ticks, create_tick_table, overwrite_batch, with_event_date,
                                       write_month_partitioned)
 from freshviews.sources.tables import FEED_FRAMES, SALES, TICKER, TICKER_MESSAGES, read_table, table_path
 from freshviews.streaming import ingest as stream_ingest
+from freshviews.streaming.replay import stop_after, write_capped
 
 
 def ingest_feed_frames(spark: SparkSession, base_dir: str, batch_id: int = 0) -> DataFrame:
@@ -71,18 +74,38 @@ def ingest_ticker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def throttled_ingest(spark: SparkSession, base_dir: str, trigger: str = stream_ingest.DEFAULT_TRIGGER,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream ingest on a processing-time trigger with a per-batch input cap; rows carry ``batch_id``."""
+                     cap: int = stream_ingest.DEFAULT_MAX_PER_BATCH) -> DataFrame:
+    """Stream ingest on a processing-time trigger with at most ``cap`` messages per micro-batch; rows carry ``batch_id``."""
     run = new_run_dir(spark, "throttled-ingest")
-    source = stream_ingest.file_stream(spark, table_path(base_dir, TICKER_MESSAGES), max_files_per_trigger)
-    query = stream_ingest.start_throttled_ingest(source, f"{run}/ticker", f"{run}/checkpoint", trigger)
+    topic = read_table(spark, base_dir, TICKER_MESSAGES)
+    batches = write_capped(topic, f"{run}/topic", cap)
+    source = stream_ingest.file_stream(spark, f"{run}/topic", max_files_per_trigger=1)
+    stop_after(stream_ingest.start_throttled_ingest(source, f"{run}/ticker", f"{run}/checkpoint", trigger), batches)
+    schema = T.StructType([*messages.decode_ticks(topic).schema.fields, T.StructField("batch_id", T.LongType())])
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{run}/ticker").select(*messages.TICK_COLUMNS, "batch_id")
+
+
+def feed_to_top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw feed frames to the current ranking: filter, publish, ingest as a stream, store by day, rank.
+
+    Rejects, the topic, the tick table and its row count stay in the job's folder.
+    """
+    run = new_run_dir(spark, "feed-to-movers")
+    parsed = feed.parse_frames(read_table(spark, base_dir, FEED_FRAMES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        query.processAllAvailable()
+        feed.rejected_objects(parsed).write.parquet(f"{run}/rejects")
+        messages.encode_messages(feed.accepted_ticks(parsed, with_event_ms=True)).write.parquet(f"{run}/topic")
     finally:
-        query.stop()
-    schema = T.StructType([*messages.decode_ticks(read_table(spark, base_dir, TICKER_MESSAGES)).schema.fields,
-                           T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{run}/ticker").select(*messages.TICK_COLUMNS, "batch_id")
+        parsed.unpersist()
+    source = stream_ingest.file_stream(spark, f"{run}/topic")
+    stream_ingest.start_ingest(source, f"{run}/ticker", f"{run}/checkpoint", available_now=True).awaitTermination()
+    schema = messages.decode_ticks(spark.read.parquet(f"{run}/topic")).schema
+    ticks = spark.read.schema(schema).parquet(f"{run}/ticker")
+    ticks.agg(F.count("*").alias("n_rows")).write.parquet(f"{run}/row_count")
+    newest = latest_per_key(ticks.where(F.col("symbol").isNotNull()), ["symbol"], ["event_time", "quote_volume_24h", "last_price"])
+    return mv.movers_from_latest(newest)
 
 
 def write_ticker_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,6 +217,17 @@ WHERE j IS NOT NULL AND symbol IS NOT NULL AND length(symbol) > 0 AND event_time
   AND isfinite(low_24h) AND isfinite(base_volume_24h) AND isfinite(quote_volume_24h)
 """
 
+FEED_TO_TOP_MOVERS_SQL = f"""
+WITH t AS ({INGEST_FEED_FRAMES_SQL}),
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, quote_volume_24h DESC, last_price DESC) AS rn FROM t) WHERE rn = 1)
+SELECT symbol, last_price, price_change_pct, high_24h, low_24h, round(high_24h - low_24h, 4) AS range_24h,
+       round((high_24h - low_24h) / nullif(low_24h, 0) * 100, 2) AS range_pct,
+       round(quote_volume_24h / 1000000, 2) AS volume_usdt_m, num_trades_24h, event_time
+FROM latest WHERE abs(price_change_pct) > 3.0 AND quote_volume_24h > 10000000
+ORDER BY abs(price_change_pct) DESC, symbol LIMIT 50
+"""
+
 WRITE_TICKER_DAY_PARTITIONS_SQL = "SELECT *, CAST(event_time AS DATE) AS event_date FROM ticker"
 
 LOAD_SALES_MONTH_PARTITIONS_SQL = """

@@ -16,8 +16,12 @@ from freshviews.plans import windows as win
 from freshviews.session import new_run_dir
 from freshviews.sources.sinks import balanced_for_write, overwrite_batch
 from freshviews.sources.tables import TICKER, read_table, table_path
-from freshviews.streaming import stateful
+from freshviews.streaming import bucketed, stateful
 from freshviews.streaming.ingest import parquet_stream
+from freshviews.streaming.replay import replay_commits
+
+STATE_BUCKETS = 16
+COLD_STATE_VERSION = 1328
 
 TICK_COLUMNS = ("symbol", "last_price", "price_change", "price_change_pct", "high_24h", "low_24h",
                 "base_volume_24h", "quote_volume_24h", "num_trades_24h", "event_time", "exchange_id", "commit_id",
@@ -83,13 +87,22 @@ def ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliding_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-symbol statistics over one-hour windows sliding every 15 minutes."""
-    return win.sliding_window_stats(read_table(spark, base_dir, TICKER))
+    """Per-symbol statistics over one-hour windows sliding every 15 minutes, from a checkpointed stream."""
+    run = new_run_dir(spark, "sliding-windows")
+    stats = win.sliding_window_stats(tick_stream(spark, base_dir))
+    stateful.start_changelog(stats, f"{run}/stats", f"{run}/checkpoint").awaitTermination()
+    return stateful.read_changelog(spark, f"{run}/stats", ["symbol", "window_start"])
 
 
 def session_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-symbol activity sessions closed by a 30-minute gap."""
-    return win.session_window_stats(read_table(spark, base_dir, TICKER))
+    """Per-symbol activity sessions closed by a 30-minute gap, from a checkpointed stream.
+
+    A late tick can join two sessions, so each micro-batch writes all of them.
+    """
+    run = new_run_dir(spark, "sessions")
+    sessions = win.session_window_stream(tick_stream(spark, base_dir))
+    stateful.start_changelog(sessions, f"{run}/sessions", f"{run}/checkpoint", mode="complete").awaitTermination()
+    return stateful.read_latest_state(spark, f"{run}/sessions")
 
 
 def rolling_vwap_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,9 +110,43 @@ def rolling_vwap_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     return win.rolling_vwap_volatility(read_table(spark, base_dir, TICKER))
 
 
-def late_data_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ticks per symbol per 15 minutes, dropping rows an hour older than earlier commits' newest."""
-    return win.late_data_counts(read_table(spark, base_dir, TICKER))
+def late_data_watermark(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:
+    """Ticks per symbol per 15 minutes, dropping rows an hour older than earlier commits' newest.
+
+    The stream gets the commits in order, in as many portions as there are
+    ``runs``, and stops and resumes from its checkpoint in between.
+    """
+    run, ticks = new_run_dir(spark, "late-data"), read_table(spark, base_dir, TICKER)
+    first, last = ticks.agg(F.min("commit_id"), F.max("commit_id")).first()
+    bounds = sorted({first + (last - first) * i // runs for i in range(1, runs + 1)}) if last is not None else []
+
+    def start():
+        stream = parquet_stream(spark, f"{run}/arrived", ticks.schema)
+        return stateful.start_watermark_counts(stream, f"{run}/windows", f"{run}/checkpoint", win.WATERMARK_DELAY_SECONDS)
+
+    replay_commits(ticks, f"{run}/arrived", bounds, start)
+    return stateful.read_watermark_counts(spark, f"{run}/windows") if bounds else win.late_data_counts(ticks)
+
+
+def bucketed_symbol_state(spark: SparkSession, base_dir: str, first_upto: int = COLD_STATE_VERSION) -> DataFrame:
+    """Keep the latest tick per symbol in 16 buckets; each micro-batch rewrites only the buckets that it changes.
+
+    The first micro-batch has all commits up to ``first_upto``, then each commit
+    is one of its own. Returns, for each of them and each bucket, its symbols,
+    how many of them changed, and whether the bucket was rewritten.
+    """
+    run, ticks = new_run_dir(spark, "bucketed-state"), read_table(spark, base_dir, TICKER)
+    later = ticks.where(F.col("commit_id") > first_upto).select("commit_id").distinct().orderBy("commit_id")
+    bounds = [first_upto, *(r[0] for r in later.collect())]
+
+    def start():
+        stream = parquet_stream(spark, f"{run}/arrived", ticks.schema).where(F.col("symbol").isNotNull())
+        return bucketed.start_bucketed_upsert(stream, run, ["symbol"], mv.NEWEST_ORDER, STATE_BUCKETS)
+
+    replay_commits(ticks, f"{run}/arrived", bounds, start)
+    return bucketed.bucket_history(spark, run, STATE_BUCKETS).join(
+        F.broadcast(spark.createDataFrame(list(enumerate(bounds)), "batch_id long, version long")), "batch_id").select(
+        "version", "bucket", "n_symbols", "n_changed", "rewritten")
 
 
 DEDUP_TICKS_SQL = """

@@ -111,29 +111,47 @@ def session_window_stats(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
                            F.col("n_ticks").cast("long"), "min_last_price", "max_last_price")
 
 
+def _running(frame) -> Column:
+    """Row count, volume, traded value, mean price and its variance over a window that only grows."""
+    price = F.col("last_price")
+    return F.struct(F.count(F.lit(1)).over(frame).alias("n"), F.sum("__v").over(frame).alias("v"), F.sum(price * F.col("__v")).over(frame).alias("pv"),
+                    F.avg(price).over(frame).alias("mean"), F.var_pop(price).over(frame).alias("var"))
+
+
 def rolling_vwap_volatility(ticks: DataFrame, horizon_seconds: int = ROLLING_HORIZON_SECONDS) -> DataFrame:
     """Per tick: volume-weighted price, price volatility and row count over the symbol's last horizon.
 
     The horizon of a tick at ``t`` is ``[t - horizon, t]``, inclusive, the tick's
-    repeats included. Ticks are bucketed by horizon-wide time buckets and each
-    tick is also copied into the next bucket as context, so a window over
-    (symbol, bucket) sees every row of every horizon ending in the bucket; a
-    hot symbol is split across its buckets instead of forming one partition.
+    repeats included. Time is cut into buckets as wide as the horizon, so a
+    horizon is the end of one bucket and the beginning of the next. Both are
+    running totals, one backwards and one forwards, and no tick is ever taken out
+    of a total: the work grows with the ticks, not with their square, and nothing
+    is lost to rounding. A hot symbol is split across its buckets.
     """
     h = horizon_seconds * MICROS_PER_SECOND
     t = _priced(ticks).select("symbol", "event_time", "commit_id", "last_price",
                               trade_volume().alias("__v"), F.unix_micros("event_time").alias("__us"))
     t = t.withColumn("__b", F.floor(F.col("__us") / F.lit(h)))
-    own = t.withColumn("__own", F.lit(True))
-    context = t.withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False))
-    rows = own.unionByName(context)
-    frame = Window.partitionBy("symbol", "__b").orderBy("__us").rangeBetween(-h, 0)
-    out = rows.select(
-        "symbol", "event_time", "commit_id", "last_price", "__own",
-        (F.sum(F.col("last_price") * F.col("__v")).over(frame) / F.sum("__v").over(frame)).alias("vwap"),
-        F.stddev_samp("last_price").over(frame).alias("volatility"),
-        F.count(F.lit(1)).over(frame).alias("n_in_horizon"))
-    return out.where("__own").drop("__own")
+    bucket = Window.partitionBy("symbol", "__b")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    both = t.withColumn("__since", _running(bucket.orderBy("__us").rangeBetween(*so_far))).withColumn(
+        "__until", _running(bucket.orderBy(F.col("__us").desc()).rangeBetween(*so_far)))
+    own = both.withColumn("__own", F.lit(True)).withColumn("__until", F.lit(None).cast(both.schema["__until"].dataType))
+    # A tick leaves the horizon one horizon later. Until then all ticks from it to its bucket's end are inside.
+    leaving = (both.groupBy("symbol", "__b", "__us").agg(F.first("__until").alias("__until"))
+               .select("symbol", (F.col("__b") + 1).alias("__b"), (F.col("__us") + h).alias("__us"), "__until", F.lit(False).alias("__own")))
+    rows = own.unionByName(leaving, allowMissingColumns=True)
+    next_to_leave = F.last("__until", ignorenulls=True).over(bucket.orderBy(F.col("__us").desc()).rangeBetween(*so_far))
+    rows = rows.withColumn("__before", next_to_leave).where("__own")
+    a, b = F.col("__before"), F.col("__since")
+    n_before = F.coalesce(a["n"], F.lit(0))
+    n = b["n"] + n_before
+    apart = F.coalesce(b["mean"] - a["mean"], F.lit(0.0))
+    squares = b["var"] * b["n"] + F.coalesce(a["var"] * a["n"], F.lit(0.0)) + apart * apart * b["n"] * n_before / n
+    return rows.select(
+        "symbol", "event_time", "commit_id", "last_price",
+        ((b["pv"] + F.coalesce(a["pv"], F.lit(0.0))) / (b["v"] + F.coalesce(a["v"], F.lit(0)))).alias("vwap"),
+        F.when(n > 1, F.sqrt(squares / F.nullif(n - 1, F.lit(0)))).alias("volatility"), n.alias("n_in_horizon"))
 
 
 def watermark_per_commit(ticks: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,9 +38,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 # --- changelog sink for update-mode aggregations -------------------------------------------
 
 def start_changelog(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                    processing_time: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each batch's changed rows to its own partition."""
-    writer = (aggregated.writeStream.outputMode("update")
+                    processing_time: str | None = None, mode: str = "update") -> StreamingQuery:
+    """Run a streaming aggregation, writing each batch's changed rows to its own partition.
+
+    ``mode="complete"`` writes all rows each time, for aggregations that can't tell which ones changed.
+    """
+    writer = (aggregated.writeStream.outputMode(mode)
               .foreachBatch(lambda df, batch_id: overwrite_batch(df, path, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -135,26 +138,29 @@ def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bo
 
 def watermark_counts_batch(batch: DataFrame, batch_id: int, path: str, delay_seconds: int,
                            width: str = "15 minutes") -> None:
-    """Count one micro-batch's ticks per symbol and window, dropping rows behind the watermark.
-
-    The watermark of a batch is the newest event time of all earlier batches
-    minus the delay, exactly; each batch records its own newest event time
-    under ``path/marks``. Counts are additive, so each batch writes its partial
-    counts to its own partition and a read sums them.
+    """Count one micro-batch's ticks per symbol and window, dropping rows behind their commit's watermark.
+
+    The watermark of a commit is the newest event time of all commits before it
+    minus the delay, exactly, however the commits are spread over micro-batches;
+    they must arrive in order. Each batch records the newest event time of its
+    commits under ``path/marks``. Counts are additive, so each batch writes its
+    partial counts to its own partition and a read sums them: no window stays in
+    memory, and none older than the watermark is written again.
     """
     from freshviews.plans.windows import window_counts
 
     spark = batch.sparkSession
     rows = batch.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+    own = rows.groupBy("commit_id").agg(F.max("event_time").alias("newest"))
     marks = _read_or_none(spark, f"{path}/marks")
-    newest = None
-    if marks is not None:
-        newest = marks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("newest")).first()[0]
-    kept = rows
-    if newest is not None:
-        cutoff = F.lit(newest) - F.make_dt_interval(secs=F.lit(delay_seconds))
-        kept = rows.where(F.col("event_time") >= cutoff)
-    overwrite_batch(rows.agg(F.max("event_time").alias("newest")), f"{path}/marks", batch_id)
+    earlier = marks.where(F.col("batch_id") < F.lit(batch_id)).select("commit_id", "newest") if marks is not None else own.limit(0)
+    # One row per commit of the batch and one for each earlier commit.
+    before = Window.orderBy("commit_id").rangeBetween(Window.unboundedPreceding, -1)
+    watermark = own.unionByName(earlier).select("commit_id", F.max("newest").over(before).alias("newest")).distinct().select(
+        F.col("commit_id").alias("__commit"), (F.col("newest") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("__watermark"))
+    kept = rows.join(watermark, F.col("commit_id") == F.col("__commit")).where(
+        F.col("__watermark").isNull() | (F.col("event_time") >= F.col("__watermark"))).select(*rows.columns)
+    overwrite_batch(own, f"{path}/marks", batch_id)
     overwrite_batch(window_counts(kept, width), f"{path}/counts", batch_id)
 
 

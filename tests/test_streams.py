@@ -8,10 +8,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from freshviews.jobs import ingest as jobs_ingest
+from freshviews.jobs import streams as jobs_streams
 from freshviews.plans import movers as mv
 from freshviews.plans import windows as win
-from freshviews.sources.messages import TICK_COLUMNS, encode_messages
+from freshviews.sources.messages import TICK_COLUMNS, decode_ticks, encode_messages
+from freshviews.sources.stored_tables import StoredTables
 from freshviews.streaming import ingest, stateful
+from freshviews.streaming.bucketed import bucket_history, upsert_buckets
+from freshviews.streaming.replay import stop_after, write_capped
 
 TICK = ("symbol string, last_price double, price_change double, price_change_pct double, high_24h double, "
         "low_24h double, base_volume_24h double, quote_volume_24h double, num_trades_24h long, event_time timestamp, "
@@ -156,3 +161,61 @@ def test_windowed_aggregations_stream_equals_batch(spark):
         streamed, batch = streamed.select(*cols), batch.select(*cols)
         assert streamed.exceptAll(batch).count() == 0
         assert batch.exceptAll(streamed).count() == 0
+
+
+def test_no_micro_batch_exceeds_the_cap(spark, sf0001):
+    rows = jobs_ingest.throttled_ingest(spark, sf0001, trigger="1 second", cap=100)
+    sizes = {r.batch_id: r["count"] for r in rows.groupBy("batch_id").count().collect()}
+    msgs = spark.read.parquet(f"{sf0001}/ticker_messages.parquet")
+    assert max(sizes.values()) <= 100 and sorted(sizes) == list(range(len(sizes)))
+    decoded = decode_ticks(msgs)
+    assert rows.drop("batch_id").exceptAll(decoded).isEmpty() and decoded.exceptAll(rows.drop("batch_id")).isEmpty()
+
+
+def test_a_throttled_ingest_goes_on_where_it_stopped(spark, sf0001):
+    d = run_dir()
+    msgs = spark.read.parquet(f"{sf0001}/ticker_messages.parquet")
+    n = write_capped(msgs, f"{d}/in", 80)
+
+    def start():
+        return ingest.start_throttled_ingest(ingest.file_stream(spark, f"{d}/in", 1), f"{d}/table", f"{d}/ck", "200 milliseconds")
+
+    stop_after(start(), 2)
+    assert spark.read.parquet(f"{d}/table").count() < msgs.count()
+    stop_after(start(), n)
+    assert spark.read.parquet(f"{d}/table").count() == msgs.count()
+
+
+def test_late_rows_are_judged_by_commit_however_commits_arrive(spark, odd, sf0001):
+    for folder in (odd, sf0001):
+        expected = win.late_data_counts(spark.read.parquet(f"{folder}/ticker.parquet"))
+        for runs in (1, 3):
+            found = jobs_streams.late_data_watermark(spark, folder, runs)
+            assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_a_batch_rewrites_only_the_buckets_it_changes(spark, sf0001):
+    d = run_dir()
+    rows = [tick(s, 10, 1) for s in "ABCDEFGH"]
+    store = StoredTables(spark, f"{d}/table")
+    upsert = lambda batch_id, *new: upsert_buckets(spark.createDataFrame(list(new), TICK), batch_id, store, ["symbol"], mv.NEWEST_ORDER, 16)
+    files = lambda: {r[0] for r in store.read("state").select("_metadata.file_path").distinct().collect()}
+    upsert(0, *rows)
+    before = files()
+    upsert(1, tick("A", 20, 2, price=7.0), tick("B", 5, 2, price=9.0))  # B's tick is late
+    after = files()
+    assert len(before - after) == len(after - before) == 1
+    upsert(1, tick("A", 20, 2, price=7.0), tick("B", 5, 2, price=9.0))
+    assert files() == after
+    changed = bucket_history(spark, d, 16).where("batch_id = 1 AND rewritten").collect()
+    assert [r.n_changed for r in changed] == [1]
+    assert {r.symbol: r.last_price for r in store.read("state").collect()} == {r.symbol: r.last_price for r in spark.createDataFrame(rows, TICK).collect()} | {"A": 7.0}
+
+
+def test_all_buckets_together_are_the_latest_ticks(spark, sf0001):
+    ticks = spark.read.parquet(f"{sf0001}/ticker.parquet")
+    rows = jobs_streams.bucketed_symbol_state(spark, sf0001, first_upto=1340).collect()
+    assert len(rows) == 16 * (1 + ticks.where("commit_id > 1340").select("commit_id").distinct().count())
+    last = max(r.version for r in rows)
+    assert sum(r.n_symbols for r in rows if r.version == last) == mv.latest_tick_per_symbol(ticks).count()
+    assert all(r.rewritten for r in rows if r.n_changed) and not all(r.rewritten for r in rows)

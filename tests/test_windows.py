@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 from freshviews.plans import windows as win
 
@@ -42,3 +43,24 @@ def test_bucketed_sessions_equal_spark_session_windows(spark):
         ours = win.session_window_stats(df)
         spark_sessions = win.session_window_stream(df)
         assert _rows(ours) == _rows(spark_sessions.select(*ours.columns))
+
+
+def test_rolling_measures_equal_a_scan_of_every_horizon(spark):
+    df = ticks(spark, 9).unionByName(ticks(spark, 10))
+    rows = [r for r in df.collect() if r.symbol and r.event_time and r.last_price is not None and r.last_price == r.last_price]
+    expected = []
+    for r in rows:
+        own = [o for o in rows if o.symbol == r.symbol and dt.timedelta(0) <= r.event_time - o.event_time <= dt.timedelta(hours=1)]
+        volume = [1 + o.num_trades_24h % 10 for o in own]
+        vwap = sum(o.last_price * v for o, v in zip(own, volume, strict=True)) / sum(volume)
+        spread = statistics.stdev(o.last_price for o in own) if len(own) > 1 else None
+        expected.append((r.symbol, r.event_time, r.last_price, round(vwap, 9), spread if spread is None else round(spread, 9), len(own)))
+    found = [(r.symbol, r.event_time, r.last_price, round(r.vwap, 9), r.volatility if r.volatility is None else round(r.volatility, 9), r.n_in_horizon)
+             for r in win.rolling_vwap_volatility(df).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_hundred_thousand_ticks_in_one_hour(spark):
+    row = "'A' AS symbol, timestamp_micros(1772409600000000 + id * 36000) AS event_time, 1L AS commit_id, 1.5D AS last_price, id AS num_trades_24h"
+    rows = win.rolling_vwap_volatility(spark.range(100_000).selectExpr(*row.split(", ")))
+    assert rows.agg({"n_in_horizon": "sum", "volatility": "max"}).first()[:] in [(5_000_050_000, 0.0), (0.0, 5_000_050_000)]
