@@ -83,9 +83,8 @@ def _validity_rules() -> list[tuple[str, Column]]:
     return checks
 
 
-def validate(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+def validate(messages: DataFrame, value: str = "msg_value", keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Decoded messages with ``reason``: null when valid, else the first failed check."""
-    keep = ("kafka_partition", "kafka_offset")
     t = parse_values(messages, keep, value)
     reason = None
     for name, ok in _validity_rules():
