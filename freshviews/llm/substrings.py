@@ -4,10 +4,11 @@ A passage repeats if a window of ``WINDOW`` words starts elsewhere too. Every
 window belongs to its anchor, the run of ``ANCHOR`` words in it with the
 smallest hash, so equal windows have equal anchors. That deals the corpus out:
 
-1. One pass lists each document's anchors. Those that occur once are done with,
-   and with them almost all text that isn't repeated.
-2. The stretches of text around the others go to a shard by their anchor. Equal
-   stretches have become one row with a count before that.
+1. One pass lists each document's stretches, the runs of windows with one anchor,
+   by their hashes. A stretch that occurs twice as a whole is repeated
+   throughout, and one whose anchor occurs once isn't repeated at all.
+2. Only anchors with different stretches are left to search. One copy of each
+   stretch goes to a shard by its anchor.
 3. Each shard builds a compressed FM-index (:mod:`freshviews.llm.fm_index`) over
    its stretches and finds what occurs twice.
 4. The found words are cut from their documents.
@@ -26,13 +27,15 @@ from pyspark.sql.functions import arrow_udf
 
 from freshviews.llm.fm_index import FMIndex
 from freshviews.llm.store import stored
-from freshviews.llm.words import Chunk, chunks, find_words, flat, windows
+from freshviews.llm.words import Chunk, chunks, find_words, flat, range_hashes, windows
 
 WINDOW = 35
 #: Words of an anchor. A window has WINDOW - ANCHOR + 1 of them, and a stretch that many windows at most: under 64 words.
 ANCHOR = 8
 #: Words that one index holds at least before the next one begins.
 INDEX_WORDS = 300_000
+#: Size of the bitmap of anchors to search, 16 MB, and of the parts in which it is made.
+SLOT_BITS, PART_BITS = 27, 8
 
 
 def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -47,7 +50,7 @@ def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: row, first word in the row, number of windows, and the anchor's hash."""
+    """Runs of windows with one anchor: row, first word in the row, number of words, the anchor's hash and that of all words."""
     words = find_words(chunk)
     at, hashes = windows(words, ANCHOR)
     anchors = np.full(len(words.start), np.iinfo(np.uint64).max, np.uint64)
@@ -58,70 +61,73 @@ def _runs(chunk: Chunk) -> tuple[np.ndarray, ...]:
     best = best[start]  # an anchor's place belongs to one row, so a run never crosses rows
     edges = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]])) if len(best) else start
     first = start[edges]
-    return row[first], first - words.first[row[first]], np.diff(np.append(edges, len(best))), anchors[best[edges]]
+    length = np.diff(np.append(edges, len(best))) + WINDOW - 1
+    return row[first], first - words.first[row[first]], length, anchors[best[edges]], range_hashes(words.hash, first, first + length)
 
 
-def _digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+def _stretches():
+    @arrow_udf("array<struct<anchor: long, stretch: long, first: int, length: int>>")
+    def listed(texts: pa.Array) -> pa.Array:
+        """The runs of each text by their hashes."""
+        parts = [(row + chunk.first_row, *rest) for chunk in chunks(texts) for row, *rest in [_runs(chunk)]]
+        row, first, length, anchor, stretch = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 5
+        runs = pa.StructArray.from_arrays(
+            [pa.array(anchor.astype(np.uint64).view(np.int64)), pa.array(stretch.astype(np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(length, pa.int32())],
+            ["anchor", "stretch", "first", "length"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), runs)
 
+    return listed
 
-def _scan():
-    """Number of words, digest of the words, and the runs of each text."""
 
-    @arrow_udf("struct<n_words: long, sha256: string, runs: array<struct<anchor: long, first: int, windows: int>>>")
-    def scanned(texts: pa.Array) -> pa.Array:
-        parts: list[tuple[np.ndarray, ...]] = []
-        for chunk in chunks(texts):
-            row, first, n, anchor = _runs(chunk)
-            parts.append((row + chunk.first_row, first, n, anchor))
-        row, first, n, anchor = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 4
-        runs = pa.StructArray.from_arrays(
-            [pa.array(anchor.astype(np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(n, pa.int32())], ["anchor", "first", "windows"])
-        n_words, digests = [], []
-        for text in texts:  # one text at a time: the words of a whole batch would take many times its size
-            words = (text.as_py() or b"").split()
-            n_words.append(len(words))
-            digests.append(_digest(words))
-        lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), runs)
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(digests, pa.string()), lists], ["n_words", "sha256", "runs"])
+def _slots(anchors: DataFrame):
+    """A bitmap of the ``anchor`` hashes, of one size whatever the table has; no hash itself reaches the driver."""
+    bits = SLOT_BITS - PART_BITS
 
-    return scanned
+    def marked(rows: pa.Table) -> pa.Table:
+        slots = np.zeros(1 << bits, bool)
+        slots[rows["anchor"].to_numpy().view(np.uint64) << np.uint64(PART_BITS) >> np.uint64(64 - bits)] = True
+        return pa.table({"part": rows["part"][:1], "slots": pa.array([np.packbits(slots).tobytes()], pa.binary())})
 
+    part = F.shiftrightunsigned("anchor", 64 - PART_BITS).cast("int")
+    parts = anchors.select("anchor", part.alias("part")).groupBy("part").applyInArrow(marked, "part int, slots binary").toArrow()
+    bitmap = np.zeros((1 << PART_BITS, 1 << (bits - 3)), np.uint8)
+    for i, slots in zip(parts["part"].to_pylist(), parts["slots"], strict=True):
+        bitmap[i] = np.frombuffer(slots.as_buffer(), np.uint8)
+    return anchors.sparkSession.sparkContext.broadcast(bitmap.tobytes())
 
-def _stretches():
-    """The words of each run's windows, joined by one space."""
 
-    @arrow_udf("array<struct<anchor: long, first: int, words: binary>>")
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(texts, runs, strict=True):
-            words = (text.as_py() or b"").split()
-            out.append([{"anchor": r["anchor"], "first": r["first"], "words": b" ".join(words[r["first"] : r["first"] + r["windows"] + WINDOW - 1])}
-                        for r in own.as_py()])
-        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("first", pa.int32()), ("words", pa.binary())])))
+def _words_to_search(shared):
+    """The words of the stretches whose anchor is in the bitmap, joined by one space."""
 
-    return cut
+    @arrow_udf("array<struct<anchor: long, stretch: long, words: binary>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        bitmap = np.frombuffer(shared.value, np.uint8)
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for chunk in chunks(texts):
+            row, first, length, anchor, stretch = _runs(chunk)
+            slot = anchor >> np.uint64(64 - SLOT_BITS)
+            hit = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
+            for own in np.split(hit, np.flatnonzero(np.diff(row[hit])) + 1) if len(hit) else []:
+                at = chunk.first_row + int(row[own[0]])
+                words = texts[at].as_py().split()
+                out[at] = [{"anchor": x, "stretch": y, "words": b" ".join(words[a : a + n])} for a, n, x, y in zip(
+                    first[own].tolist(), length[own].tolist(), anchor[own].view(np.int64).tolist(), stretch[own].view(np.int64).tolist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("stretch", pa.int64()), ("words", pa.binary())])))
 
+    return cut
 
-def repeated_words(stretches: pa.Array, twice: np.ndarray) -> np.ndarray:
-    """For each stretch a bitmap of its words that lie in a repeated window.
 
-    ``twice`` marks stretches that occur more than once; the index holds those
-    two times, as more copies can't change what is repeated.
-    """
+def repeated_words(stretches: pa.Array) -> np.ndarray:
+    """For each stretch a bitmap of its words that lie in a window which occurs twice among all stretches."""
     data, offsets = flat(stretches)
     words = find_words(Chunk(0, data[offsets[0] : offsets[-1]], offsets - offsets[0]))
     symbols = np.unique(words.hash, return_inverse=True)[1] + 1
-    row, again = words.row, twice[words.row]
-    once = np.zeros(len(symbols) + len(stretches), np.int64)
+    row = words.row
+    text = np.zeros(len(symbols) + len(stretches), np.int64)
     place = np.arange(len(symbols)) + row  # a separator follows each stretch
-    once[place] = symbols
-    more = np.zeros(int(again.sum() + twice.sum()), np.int64)
-    more[np.arange(int(again.sum())) + (np.cumsum(twice) - 1)[row[again]]] = symbols[again]
-    index = FMIndex(np.concatenate([once, more]))
+    text[place] = symbols
     first = words.first + np.arange(len(words.first))
-    covered = index.repeated(first[:-1], first[1:] - 1, WINDOW)[place]
+    covered = FMIndex(text).repeated(first[:-1], first[1:] - 1, WINDOW)[place]
     bits = np.where(covered, np.uint64(1) << (np.arange(len(symbols)) - words.first[row]).astype(np.uint64), np.uint64(0))
     sums = np.zeros(len(bits) + 1, np.uint64)
     np.cumsum(bits, out=sums[1:])
@@ -136,11 +142,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts).combine_chunks()
         stretches = pa.concat_arrays(table["words"].chunks)
-        bits = repeated_words(stretches, table["twice"].to_numpy())
+        bits = repeated_words(stretches)
         hit = np.flatnonzero(bits)
         return pa.RecordBatch.from_arrays(
-            [pa.array(table["anchor"].to_numpy()[hit]), pa.array(table["words_hash"].to_numpy()[hit]), pa.array(bits[hit])],
-            ["anchor", "words_hash", "covered"])
+            [pa.array(table["anchor"].to_numpy()[hit]), pa.array(table["stretch"].to_numpy()[hit]), pa.array(bits[hit])],
+            ["anchor", "stretch", "covered"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -161,19 +167,22 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removal():
-    """Words left out and the digest of the others, from the bitmaps of a text's stretches."""
-
-    @arrow_udf("struct<n_removed: long, text: binary, sha256: string>")
+    @arrow_udf("struct<n_words: long, n_removed: long, text: binary, sha256: string>")
     def removed(texts: pa.Array, found: pa.Array) -> pa.Array:
+        """Number of words, those left out, and the text (where it changed) and digest of the others, from the bitmaps of a text's stretches."""
         rows = []
         for text, own in zip(texts, found, strict=True):
-            words = (text.as_py() or b"").split()
-            gone = np.zeros(len(words) + 64, bool)
-            for r in own.as_py():
-                gone[r["first"] : r["first"] + 64] |= (r["covered"] >> np.arange(64) & 1).astype(bool)
-            left = [w for w, g in zip(words, gone.tolist(), strict=False) if not g]
-            rows.append({"n_removed": len(words) - len(left), "text": b" ".join(left), "sha256": _digest(left)})
-        return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("text", pa.binary()), ("sha256", pa.string())]))
+            left = words = (text.as_py() or b"").split()
+            if own.is_valid:
+                gone = np.zeros(len(words) + 64, bool)
+                for r in own.as_py():
+                    gone[r["first"] : r["first"] + 64] |= (r["covered"] >> np.arange(64) & 1).astype(bool)
+                left = [w for w, g in zip(words, gone.tolist(), strict=False) if not g]
+            kept = b" ".join(left)
+            rows.append((len(words), len(words) - len(left), kept if own.is_valid else None, hashlib.sha256(kept).hexdigest()))
+        n, removed, kept, digests = zip(*rows, strict=True) if rows else ((),) * 4
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()), pa.array(digests, pa.string())],
+                                          ["n_words", "n_removed", "text", "sha256"])
 
     return removed
 
@@ -190,22 +199,15 @@ def drop_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFram
     table gives no rows.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("binary").alias("text"))
-    scanned = stored(keyed.select("doc_id", "row_key", _scan()("text").alias("s")).select("doc_id", "row_key", "s.*"), "anchors")
-    runs = scanned.select("row_key", F.inline("runs"))
-    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = (runs.join(repeated, "anchor", "left_semi").groupBy("row_key")
-              .agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("runs")))
-    texts = stored(keyed.join(wanted, "row_key"), "repeating")
-    pieces = texts.select("doc_id", "row_key", F.inline(_stretches()("text", "runs"))).withColumn("words_hash", F.xxhash64("words"))
-    different = pieces.groupBy("anchor", "words_hash", "words").agg((F.count("*") > 1).alias("twice"))
-    found = stored(different.repartition("anchor").sortWithinPartitions("anchor")
-                   .mapInArrow(_search, "anchor long, words_hash long, covered long"), "found")
-    covers = (pieces.drop("words").join(found, ["anchor", "words_hash"]).groupBy("row_key")
+    runs = stored(keyed.select("row_key", F.inline(_stretches()("text"))), "stretches")
+    # A hot anchor is counted within tasks first, here and below.
+    different = stored(runs.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.first("length").alias("length")), "different")
+    several = different.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1").select("anchor")
+    searched = keyed.select(F.inline(_words_to_search(_slots(several))("text"))).groupBy("anchor", "stretch").agg(F.first("words").alias("words"))
+    found = searched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search, "anchor long, stretch long, covered long")
+    throughout = different.where("n > 1").select("anchor", "stretch", F.expr("shiftrightunsigned(-1L, 64 - length)").alias("covered"))
+    covers = (runs.join(stored(found.unionByName(throughout), "found"), ["anchor", "stretch"]).groupBy("row_key")
               .agg(F.collect_set(F.struct("first", "covered")).alias("found")))
-    cut = texts.drop("runs").join(covers, "row_key").select("row_key", "doc_id", _removal()("text", "found").alias("r"))
-    columns = ["r.n_removed", F.col("r.sha256").alias("left_sha256"), *([F.col("r.text").cast("string").alias("kept_text")] if with_text else [])]
-    cut = cut.select(F.col("row_key").alias("cut_key"), F.col("doc_id").alias("cut_id"), *columns).dropDuplicates(["cut_key", "cut_id"])
-    same = (scanned["row_key"] == cut["cut_key"]) & scanned["doc_id"].eqNullSafe(cut["cut_id"])
-    return scanned.join(cut, same, "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("left_sha256", "sha256").alias("kept_sha256"),
-        *(["kept_text"] if with_text else []))
+    cut = keyed.join(covers, "row_key", "left").select("doc_id", _removal()("text", "found").alias("r"))
+    kept_text = F.when(F.col("r.n_removed") > 0, F.col("r.text").cast("string")).alias("kept_text")
+    return cut.select("doc_id", "r.n_words", "r.n_removed", F.col("r.sha256").alias("kept_sha256"), *([kept_text] if with_text else []))
