@@ -1,7 +1,9 @@
 """Find benchmark items inside training documents, edited copies included.
 
-1. Every word n-gram of an item is a seed, whether it is rare or frequent: edits
-   can break any of them, and a copy is found by whichever are left.
+1. The corpus counts the word n-grams of the items. Rare ones become seeds, and
+   so does the rarest of every short stretch of an item, so each part of a copy
+   that wasn't edited can be found by. Phrases that everybody uses stay out, as
+   they would bring almost every document together with almost every item.
 2. A document sends only the passages around its seeds, which a join brings
    together with the items that hold the same seeds.
 3. A Smith-Waterman alignment of words scores each passage against the item.
@@ -12,6 +14,8 @@ there cost a little work; the joins that follow compare full hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +33,21 @@ PART_WORDS = 64
 CELL, MARGIN = 64, 96
 #: Share of a part's words that an alignment must keep, edits subtracted.
 SIMILARITY = 0.5
+#: An n-gram that occurs in the corpus so often at most is a seed wherever it is in an item.
+RARE = 1000
+#: Neighbouring n-grams of an item of which at least the rarest is a seed.
+STRETCH = 8
 SLOT_BITS = 23
 #: Passage and part pairs aligned at once.
 PAIRS = 512
 
 
+#: Characters of scripts without spaces between words: kana and Han. Each counts as a word.
+UNSPACED = "([\\x{3041}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{20000}-\\x{3FFFF}])"
+
+
 def _words(text: Column) -> Column:
-    return F.lower(text).cast("binary")
+    return F.regexp_replace(F.lower(text), UNSPACED, "$1 ").cast("binary")
 
 
 def _parts(ngram: int):
@@ -74,6 +86,31 @@ def _found(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
 
 
+def _occurrences(shared, ngram: int):
+    """Counts the n-grams in the bitmap, once for each batch of texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for chunk in chunks(batch["text"]):
+                _, grams = windows(find_words(chunk, ALPHANUMERIC), ngram)
+                found.append(grams[_found(shared.value, grams)])
+            grams, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
+
+    return counted
+
+
+def _seeds(docs: DataFrame, parts: DataFrame, ngram: int) -> DataFrame:
+    """``item_id, part, gram``: the n-grams by which documents are found, all of them in the corpus."""
+    grams = parts.select("item_id", "part", F.posexplode("grams").alias("at", "gram"))
+    n = docs.select(_words(F.col("text")).alias("text")).mapInArrow(_occurrences(_slots(grams), ngram), "gram long, n long")
+    counted = stored(grams.join(n.groupBy("gram").agg(F.sum("n").alias("n")), "gram"), "counted-grams")
+    stretch = ["item_id", "part", F.floor(F.col("at") / STRETCH)]
+    rarest = counted.groupBy(*stretch).agg(F.min_by("gram", "n").alias("gram")).select("item_id", "part", "gram")
+    return counted.where(F.col("n") <= RARE).select("item_id", "part", "gram").union(rarest).distinct()
+
+
 def _passages(shared, ngram: int):
     @arrow_udf("array<struct<passage: int, words: binary, seeds: array<long>>>")
     def passages(texts: pa.Array) -> pa.Array:
@@ -125,6 +162,20 @@ def _similarity(passages: pa.Array, parts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0), *scores]) / np.array([max(1, len(x) // 4) for x in b]))
 
 
+def _scored(docs: DataFrame, benchmark: DataFrame, similarity: float, ngram: int) -> DataFrame:
+    """``doc_id, text_hash, item_id, similarity`` of every text that holds an item."""
+    parts = stored(benchmark.select("item_id", F.inline(_parts(ngram)(_words(F.col("text"))))), "benchmark-parts")
+    seeds = stored(_seeds(docs, parts, ngram), "seeds")
+    passages = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                           F.inline(_passages(_slots(seeds), ngram)(_words(F.col("text")))))
+    pairs = (passages.withColumn("gram", F.explode("seeds")).join(seeds, "gram")
+             .groupBy("doc_id", "text_hash", "passage", "item_id", "part").agg(F.first("words").alias("words")))
+    items = parts.select("item_id", "part", F.col("words").alias("item_words")).dropDuplicates(["item_id", "part", "item_words"])
+    same = pairs["item_id"].eqNullSafe(items["item_id"]) & (pairs["part"] == items["part"])
+    scored = pairs.join(items, same).select("doc_id", "text_hash", pairs["item_id"], _similarity("words", "item_words").alias("similarity"))
+    return scored.where(F.col("similarity") >= similarity)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM) -> DataFrame:
     """``doc_id, item_id, similarity`` for every document that holds a benchmark item or most of one.
 
@@ -132,23 +183,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     punctuation don't matter. ``similarity`` is the alignment score over the
     words of the item, or of its best part where it has more than
     ``PART_WORDS``. A copy must have ``ngram`` words in a row as in the item.
-    Rows with one id, null included, count as one document or item. Items of fewer than ``ngram`` words and null or empty texts are never
-    reported; neither is anything where a table is empty.
+    Rows with one id, null included, are reported as one document or item. Items
+    of fewer than ``ngram`` words and null or empty texts are never reported;
+    neither is anything where a table is empty.
     """
-    parts = stored(benchmark.select("item_id", F.inline(_parts(ngram)(_words(F.col("text"))))), "benchmark-parts")
-    seeds = stored(parts.select("item_id", "part", F.explode("grams").alias("gram")).distinct(), "seeds")
-    passages = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                           F.inline(_passages(_slots(seeds), ngram)(_words(F.col("text")))))
-    pairs = (passages.withColumn("gram", F.explode("seeds")).join(seeds, "gram")
-             .groupBy("doc_id", "text_hash", "passage", "item_id", "part").agg(F.first("words").alias("words")))
-    items = parts.select("item_id", "part", F.col("words").alias("item_words")).dropDuplicates(["item_id", "part", "item_words"])
-    same = pairs["item_id"].eqNullSafe(items["item_id"]) & (pairs["part"] == items["part"])
-    scored = pairs.join(items, same).select(pairs["doc_id"], pairs["item_id"], _similarity("words", "item_words").alias("similarity"))
-    return (scored.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
-            .where(F.col("similarity") >= similarity))
+    return _scored(docs, benchmark, similarity, ngram).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = stored(find_contamination(docs, benchmark, similarity).select(F.col("doc_id").alias("__found")).distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["__found"]), "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item; other texts with the same id stay."""
+    found = stored(_scored(docs, benchmark, similarity, NGRAM).select(
+        F.col("doc_id").alias("__found_id"), F.col("text_hash").alias("__found_hash")).distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(found["__found_id"]) & (F.xxhash64(docs["text"]) == found["__found_hash"])
+    return docs.join(found, same, "left_anti")

@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from freshviews.llm import decontamination
 from freshviews.llm.decontamination import align, drop_contaminated, find_contamination
 from tests.llm.odd_rows import SCHEMA, documents, odd_documents, with_extra_columns
 
@@ -76,7 +79,36 @@ def test_odd_rows(spark):
                                   "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()} == {(8, None), (None, 4)}
     kept = drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and kept.where("doc_id IS NULL OR doc_id = 8").count() == 0 and kept.count() == 9
+    assert kept.columns == docs.columns and kept.where("doc_id = 8").count() == 0 and kept.count() == 10
+    assert [r.text for r in kept.where("doc_id IS NULL").collect()] == [None]
     none = spark.createDataFrame([], SCHEMA)
     assert find_contamination(none, items).count() == 0
     assert find_contamination(docs, items.limit(0)).count() == 0
+
+
+def test_clean_texts_with_the_same_id_stay(spark):
+    item = "one made up question that nobody else would ask"
+    docs = spark.createDataFrame([(None, f"so {item} here"), (None, "a clean text"), (5, item), (5, "another clean text")], "doc_id long, text string")
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a clean text", "another clean text"]
+
+
+def test_text_without_spaces(spark):
+    item = "\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059\u304b"
+    docs = documents(spark, [f"\u8cea\u554f\u3067\u3059{item}\u7b54\u3048", "\u5927\u962a\u306f\u65e5\u672c\u306e\u753a\u3067\u3059"])
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.similarity) for r in found] == [(0, 1.0)]
+
+
+def test_common_phrases_are_no_seeds(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "RARE", 5)
+    rng = random.Random(2)
+    phrase = "at the end of the day"
+    words = lambda n: " ".join(rng.choice("abcdefghij") + str(rng.randint(0, 500)) for _ in range(n))
+    items = [f"{words(6)} {phrase} {words(6)}" for _ in range(30)]
+    docs = documents(spark, [f"{words(30)} {phrase} {words(30)}" for _ in range(200)] + items)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    parts = benchmark.select("item_id", F.inline(decontamination._parts(3)(decontamination._words(F.col("text")))))
+    seeds = decontamination._seeds(docs, parts, 3)
+    assert seeds.groupBy("gram").count().where("count > 5").count() == 0
+    assert find_contamination(docs, benchmark).count() == 30
