@@ -37,6 +37,15 @@ def _document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.rlike("line", F.lit(r"[^ \t-\r]"))).withColumn("leaf", leaf)
 
 
+def _repeated_tokens(found: DataFrame) -> DataFrame:
+    """How often each token of a leaf comes again, at its position, in further lines of a document that had it."""
+    own = ["leaf", "doc_id", "text_hash"]
+    several = found.groupBy(*own).agg(F.collect_list("line").alias("lines")).where(F.size("lines") > 1)
+    tokens = several.select(*own, F.explode("lines").alias("line")).select(*own, F.posexplode(F.split("line", " ")).alias("at", "token"))
+    return (tokens.groupBy(*own, "at", "token").count().where(F.col("count") > 1)
+            .groupBy("leaf", "at", "token").agg(F.sum(1 - F.col("count")).alias("n")))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_fixed: float = MIN_FIXED) -> DataFrame:
     """``doc_id, text_hash, line_hash`` of every line whose template recurs, each once per document."""
     lines = _document_lines(docs)
@@ -45,18 +54,20 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_fix
     # Equal lines count once from here on, with their number of documents.
     different = found.groupBy("leaf", "line").agg(F.count("*").alias("n"))
     tokens = stored(different.select("leaf", F.xxhash64("line").alias("line_hash"), "n", F.posexplode(F.split("line", " ")).alias("at", "token")), "tokens")
-    support = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
+    places = tokens.select("leaf", "at", "token", "n").unionByName(_repeated_tokens(found))
+    support = (places.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
                .where(F.col("support") >= min_documents).drop("support"))
     fixed = F.col("t.token").isNotNull()
     # A template's hash combines its fixed tokens in any order, so a line's tokens needn't be gathered.
     part = F.when(fixed, F.xxhash64("tokens.at", "tokens.token"))
     same = [F.col(f"tokens.{c}") == F.col(f"t.{c}") for c in ("leaf", "at", "token")]
-    templates = (tokens.alias("tokens").join(support.alias("t"), same, "left")
-                 .groupBy("tokens.leaf", "line_hash").agg(F.coalesce(F.bit_xor(part), F.lit(0)).alias("template"), F.avg(fixed.cast("int")).alias("share"))
-                 .where(F.col("share") >= min_fixed).drop("share"))
-    placed = stored(found.drop("line").join(templates, ["leaf", "line_hash"]), "templates")
-    recurring = (placed.select("leaf", "template", "doc_id", "text_hash").distinct().groupBy("leaf", "template").count()
-                 .where(F.col("count") >= min_documents).drop("count"))
+    # Joins read written tables on both sides, so adaptive execution can split a line that most documents have.
+    templates = stored(tokens.alias("tokens").join(support.alias("t"), same, "left")
+                       .groupBy("tokens.leaf", "line_hash").agg(F.coalesce(F.bit_xor(part), F.lit(0)).alias("template"), F.avg(fixed.cast("int")).alias("share"))
+                       .where(F.col("share") >= min_fixed).drop("share"), "templates")
+    placed = stored(found.drop("line").join(templates, ["leaf", "line_hash"]), "template-lines")
+    recurring = stored(placed.select("leaf", "template", "doc_id", "text_hash").distinct().groupBy("leaf", "template").count()
+                       .where(F.col("count") >= min_documents).drop("count"), "recurring-templates")
     return placed.join(recurring, ["leaf", "template"], "left_semi").select("doc_id", "text_hash", "line_hash")
 
 

@@ -13,8 +13,7 @@ def plain(texts, min_documents, min_fixed=0.5):
     support, recurs = Counter(), defaultdict(set)
     lines = [{mask(x) for x in t.split("\n") if x.strip()} for t in texts]
     for own in lines:
-        for tokens in (x.split(" ") for x in own):
-            support.update((leaf(tokens), i, token) for i, token in enumerate(tokens))
+        support.update({(leaf(tokens), i, token) for tokens in (x.split(" ") for x in own) for i, token in enumerate(tokens)})
 
     def template(line):
         tokens = line.split(" ")
@@ -43,6 +42,15 @@ def test_equals_a_plain_parse_tree(spark):
     assert any(r.n_dropped for r in found)
 
 
+def test_one_document_fixes_no_token_alone(spark):
+    """Ten lines of one document share a last word; without other documents it stays a variable field."""
+    log = "\n".join(f"job of the {name} done" for name in "abcdefghij")
+    texts = [log, *(f"job of the {name} {name}{name}" for name in "klmnopqrst")]
+    found = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == plain(texts, 10) == [""] * 11
+    assert [r.text for r in drop_recurring_lines(documents(spark, texts), min_fixed=0.7).orderBy("doc_id").collect()] == texts
+
+
 def test_odd_rows(spark):
     docs = with_extra_columns(odd_documents(spark))
     found = drop_recurring_lines(docs, min_documents=2)
