@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshviews.llm import (decontamination, line_templates, mixing, packing, phrases, quality_rules, resampling, simhash,
-                            substrings, token_files, token_totals, warc)
+                            substrings, token_files, warc)
 from freshviews.session import new_run_dir
 from freshviews.sources.tables import read_table
 
@@ -69,18 +69,6 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def token_counts(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Load all documents as the first batch of a new store of token totals, and return the totals."""
-    path = tokenizer_path or vocabulary_path()
-    docs = read_table(spark, base_dir, "documents")
-    changes = docs.select(
-        F.lit("insert").alias("op"), "source", "lang", F.lit(os.path.basename(path)).alias("tokenizer_version"),
-        token_totals.count_tokens(docs, path).alias("n_tokens"), F.lit(None).cast("long").alias("old_n_tokens"))
-    totals = token_totals.TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    totals.commit("first-load", changes)
-    return totals.totals()
-
-
 def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good."""
     return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))

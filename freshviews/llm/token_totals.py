@@ -24,8 +24,8 @@ COMMITS = "batch_id string, attempt string, committed_at timestamp"
 DIFFERENCES = "source string, lang string, tokenizer_version string, documents long, tokens long, attempt string"
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> Column:
-    """Number of tokens of the whole text, without special tokens; null has none."""
+def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Column:
+    """Number of tokens of the whole column ``text``, without special tokens; null has none."""
     shared = docs.sparkSession.sparkContext.broadcast(load_definition(tokenizer_path)[0])
 
     @arrow_udf("long")
@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> Column:
         lengths = [np.diff(ends) for _, ends in encoder(shared.value).encode(texts)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *lengths]))
 
-    return counted(docs["text"])
+    return counted(docs[text])
 
 
 def differences(changes: DataFrame) -> DataFrame:

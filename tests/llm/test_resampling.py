@@ -1,9 +1,12 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
-from freshviews.llm.resampling import good_examples, resample
+import pytest
+
+from freshviews.llm.resampling import SIGNIFICANCE, good_examples, resample
 from freshviews.sources.tables import read_table
 from tests.llm.odd_rows import SCHEMA, documents, odd_documents, with_extra_columns
 
@@ -23,6 +26,33 @@ def test_held_out_documents_are_told_apart(spark):
     assert good > 0.85 and bad < 0.5 and toxic < 0.5
 
 
+def plain_weights(texts, good):
+    """The same log weights from dictionaries of n-grams, which no two share as buckets do."""
+    grams = []
+    for text in texts:
+        words, marks = re.findall("[a-z0-9]+", text.lower()), re.findall("[^a-z0-9 ]+", text.lower())
+        grams.append(Counter([*words, *zip(words, words[1:]), *(("mark", m) for m in marks)]))
+    raw, target = sum(grams, Counter()), sum((grams[i] for i in good), Counter())
+    ratios = {}
+    for gram, n in raw.items():
+        expected = n * target.total() / raw.total()
+        ratio = math.log((target[gram] + 0.5) / (expected + 0.5))
+        ratios[gram] = math.copysign(max(0.0, abs(ratio) - SIGNIFICANCE / math.sqrt(expected + 0.5)), ratio)
+    return [sum(n * ratios[gram] for gram, n in own.items()) for own in grams]
+
+
+def test_weights_equal_a_plain_count(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["sun", "Rain", "wind", "it's", "snow!", "..."] if i % 3 else ["buy", "now", "sun", "!!"], k=rng.randint(0, 40)))
+             for i in range(300)]
+    good = [i for i in range(200) if i % 3]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(200)], LABELS)
+    found = {r.doc_id: r.log_weight for r in resample(documents(spark, texts), labels, share=1.0).collect()}
+    expected = plain_weights(texts, good)
+    assert max(expected) > 1 and min(expected) < -1
+    assert [found[i] for i in range(300)] == pytest.approx(expected, abs=1e-3)
+
+
 def test_draws_follow_the_weights(spark):
     rng = random.Random(1)
     docs = documents(spark, ["good words " * rng.randint(1, 3) if i % 2 else "bad terms " * rng.randint(1, 3) for i in range(2000)])
