@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1) whose repeated payloads are stored once.
 
 Headers are shuffled by payload digest to elect one original per payload;
-every other record becomes a revisit that names the original. Payload bytes
-travel once, in the join that tells each record what it is.
+every other record becomes a revisit that names the original. The list of
+originals is a written table, so where Spark finds it small enough to broadcast
+no payload is shuffled; a larger one is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from freshviews.llm.store import stored
+
 #: Payloads below this size are always stored: a revisit record would save nothing.
 MIN_REVISIT_BYTES = 1000
-#: Records per archive file, which bounds what one task reads back at once.
-RECORDS_PER_FILE = 2000
+#: Payload bytes of an archive file, which bound what one task reads back at once; a larger payload has a file of its own.
+FILE_BYTES = 64 << 20
+#: Payloads up to each of these sizes share files, ``FILE_BYTES`` divided by the size to a file.
+SHARED_SIZES = (32 << 10, 1 << 20)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
 
@@ -31,14 +36,15 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     Of equal payloads of at least ``min_bytes`` bytes, the one with the largest
     ``page_id`` is the response and the others revisit it. A null payload is
     empty. Where the largest id is repeated, all its rows are responses; where
-    all ids of a payload are null, all are responses too.
+    all ids of a payload are null, all are responses too. An empty table gives
+    no rows.
     """
     payload = F.coalesce("html", F.lit(""))
     headed = pages.select("page_id", "url", payload.alias("html"), F.octet_length(payload).cast("long").alias("payload_bytes"),
                           F.sha1(payload.cast("binary")).alias("payload_digest"))
-    originals = (headed.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-                 .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-                 .where("copies > 1 AND original IS NOT NULL").drop("copies"))
+    originals = stored(headed.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
+                       .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+                       .where("copies > 1 AND original IS NOT NULL").drop("copies"), "originals")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return headed.join(originals, "payload_digest", "left").select(
         "page_id", "url", "html", "payload_bytes", "payload_digest",
@@ -57,6 +63,9 @@ def write_archives(records: DataFrame, path: str, captured_at: dt.datetime | Non
     A response holds an HTTP reply with the payload, a revisit only headers.
     Records end with two line breaks, which Spark's text writer puts there as
     its line separator, so archives reach any storage that Spark writes to.
+    Larger payloads are written in passes of their own, with fewer to a file;
+    the first pass tells whether there are any. Without records there are only
+    empty files. A page id that repeats gives records of the same name.
     """
     when = F.lit((captured_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ"))
     revisit = F.col("record_type") == "revisit"
@@ -73,8 +82,16 @@ def write_archives(records: DataFrame, path: str, captured_at: dt.datetime | Non
         _header("X-Payload-Length", F.when(revisit, F.col("payload_bytes"))),
         _header("Content-Type", F.when(~revisit, "application/http;msgtype=response")),
         _header("Content-Length", F.octet_length(block)), F.lit("\r\n\r\n"), block)
-    (records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    size, above = F.when(revisit, 0).otherwise(F.col("payload_bytes")), -1
+    for limit in (*SHARED_SIZES, None):
+        seen = Observation()
+        own = (size > above) & (size <= limit if limit else F.lit(True))
+        rows = records.observe(seen, F.max(size).alias("largest")).where(own).select(record.alias("value"))
+        (rows.write.mode("append" if above >= 0 else "errorifexists").option("lineSep", "\r\n\r\n")
+         .option("maxRecordsPerFile", FILE_BYTES // limit if limit else 1).text(path))
+        if limit is None or (seen.get["largest"] or 0) <= limit:
+            break
+        above = limit
 
 
 def parse_records(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:

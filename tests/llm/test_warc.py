@@ -43,3 +43,21 @@ def test_one_payload_for_many_pages_and_no_pages(spark):
     found = archived(spark, rows)
     assert {r.refers_to for r in found if r.record_type == "revisit"} == {4999} and len(found) == 5000
     assert archived(spark, []) == []
+
+
+def test_files_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr("freshviews.llm.warc.FILE_BYTES", 40_000)
+    monkeypatch.setattr("freshviews.llm.warc.SHARED_SIZES", (2_000, 10_000))
+    sizes = [0, 1_999, 2_000, 2_001, 10_000, 10_001, 50_000] * 30
+    pages = spark.createDataFrame([(i, "u", f"{i:04}".ljust(n, "x")[:n], "x") for i, n in enumerate(sizes)], SCHEMA).coalesce(1)
+    path = new_run_dir(spark, "archives")
+    write_archives(resolve_revisits(pages), path)
+    assert sorted(r.payload_bytes for r in read_archives(spark, path).collect()) == sorted(sizes)
+    files = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert max(n for n in files if n < 50_000) < 40_000 + 20 * 400 and sum(n > 50_000 for n in files) == 30
+
+
+def test_payloads_are_not_shuffled_for_a_few_originals(spark):
+    pages = spark.createDataFrame([(i, "u", "same payload " * 100, "x") for i in range(50)], SCHEMA)
+    plan = resolve_revisits(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
