@@ -128,12 +128,13 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
         measures = measured if measures is None else measures.union(measured)
     centers = measures.groupBy("language").agg(F.percentile_approx("bits", 0.5, 1000).alias("center"))
     away = F.abs(F.col("bits") - F.col("center"))
-    placed = measures.join(centers, "language", "left")
+    # Both tables have one row for each language, and the driver has listed all languages above.
+    placed = measures.join(F.broadcast(centers), "language", "left")
     # 1.4826 times the median distance is the standard deviation of a normal distribution.
     spreads = placed.groupBy("language").agg((1.4826 * F.percentile_approx(away * F.sqrt("length"), 0.5, 1000)).alias("spread"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     in_band = away <= BAND_SLACK + band_width * F.col("spread") / F.sqrt("length")
-    return placed.join(spreads, "language", "left").select(
+    return placed.join(F.broadcast(spreads), "language", "left").select(
         "doc_id", "text_hash", *_NAMES, failed.alias("base_failed"), (~failed & F.coalesce(in_band, F.lit(True))).alias("kept"), "bits")
 
 
