@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshviews.functions.time import utc_date
@@ -35,7 +35,7 @@ def with_event_date(df: DataFrame, time_col: str = "event_time", date_col: str =
     return df.withColumn(date_col, utc_date(time_col))
 
 
-def balanced_for_write(df: DataFrame, partition_col: str, *tie_cols: str, n: int | None = None) -> DataFrame:
+def balanced_for_write(df: DataFrame, partition_col: str, *tie_cols: str | Column, n: int | None = None) -> DataFrame:
     """Range-partition on the table's partition column before a large write.
 
     Each writing task then covers a contiguous range of partition values and
@@ -45,7 +45,7 @@ def balanced_for_write(df: DataFrame, partition_col: str, *tie_cols: str, n: int
     """
     if n is None:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in tie_cols])
+    return df.repartitionByRange(n, F.col(partition_col), *tie_cols)
 
 
 def create_tick_table(spark: SparkSession, table: str, location: str) -> None:
@@ -76,9 +76,12 @@ def append_ticks(ticks: DataFrame, table: str) -> None:
 
 def write_month_partitioned(df: DataFrame, path: str, date_col: str = "trans_date",
                             month_col: str = "trans_month", mode: str = "append") -> None:
-    """Store rows partitioned by the first day of the month of ``date_col``."""
+    """Store rows partitioned by the first day of the month of ``date_col``.
+
+    Rows of one date are spread by a hash of the row, so a busy date has several writers.
+    """
     out = df.withColumn(month_col, F.trunc(date_col, "month"))
-    out = balanced_for_write(out, month_col, date_col)
+    out = balanced_for_write(out, month_col, date_col, F.xxhash64(*df.columns))
     out.write.mode(mode).partitionBy(month_col).parquet(path)
 
 

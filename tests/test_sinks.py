@@ -35,6 +35,14 @@ def test_month_partitions(spark, sf0001):
     assert stored.where(F.col("trans_month") != F.trunc("trans_date", "month")).count() == 0
 
 
+def test_a_busy_date_has_several_writers(spark):
+    sales = spark.range(20_000).select("id", F.lit("2025-03-09").cast("date").alias("trans_date"))
+    path = tempfile.mkdtemp(prefix="fv-month-") + "/sales"
+    write_month_partitioned(sales, path)
+    rows = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 20_000 and len(rows) > 1 and max(rows) < 10_000
+
+
 def test_file_inventory_accounts_for_every_row(spark, sf0001):
     from freshviews.jobs.ticks import file_inventory
     from freshviews.sources.versions import file_inventory as inventory
