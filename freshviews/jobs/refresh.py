@@ -154,11 +154,26 @@ def refresh_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_SALE
     return run.result
 
 
-def fresh_read_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_SALES_VERSION) -> DataFrame:
-    """Read the current star from the stored version at ``old`` plus the changes since; writes nothing."""
-    refresher = rf.Refresher(spark, new_run_dir(spark, "sales-denorm"))
-    cold = _bootstrap_star(refresher, spark, base_dir, old)
+def _last_stored(spark: SparkSession, store: str, model: str) -> tuple[DataFrame, int]:
+    """The model's last result in the folder of a refresher, and the oldest source version it has."""
+    refresher = rf.Refresher(spark, store)
+    result = refresher.stored(model)
+    if result is None:
+        raise ValueError(f"{store} has no stored version of {model}")
+    return result, min(refresher.last_versions(model).values())
+
+
+def fresh_read_sales_denorm(spark: SparkSession, base_dir: str, old: int = OLD_SALES_VERSION,
+                            store: str | None = None) -> DataFrame:
+    """Read the current star from its last version in ``store`` plus the changes since; writes nothing.
+
+    Without ``store`` the version at ``old`` is a part of the query.
+    """
     sales, store_log, product_log = _sales(spark, base_dir)
+    if store:
+        cold, old = _last_stored(spark, store, "sales_denorm")
+    else:
+        cold = sl.sales_denorm(sales, store_log, product_log, old)
     merged, _, _ = star_step(cold, sales, store_log, product_log, old, None, keep=False)
     return merged
 
@@ -254,11 +269,17 @@ def refresh_top_movers_current(spark: SparkSession, base_dir: str, after: int =
     return mv.movers_from_latest(run.result)
 
 
-def fresh_read_top_movers_current(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION) -> DataFrame:
-    """Rank the stored latest-per-symbol state merged with new ticks; writes nothing."""
-    refresher = rf.Refresher(spark, new_run_dir(spark, "top-movers-current"))
+def fresh_read_top_movers_current(spark: SparkSession, base_dir: str, after: int = COLD_TICK_VERSION,
+                                  store: str | None = None) -> DataFrame:
+    """Rank the latest tick per symbol in ``store`` merged with newer ticks; writes nothing.
+
+    Without ``store`` the state at version ``after`` is a part of the query.
+    """
     ticks = read_table(spark, base_dir, TICKER)
-    cold = _latest_state(refresher, ticks, after)
+    if store:
+        cold, after = _last_stored(spark, store, "top_movers_current_state")
+    else:
+        cold = mv.latest_tick_per_symbol(versions.as_of(ticks, after))
     hot = versions.appended(ticks, after).where(F.col("symbol").isNotNull())
     return mv.movers_from_latest(mg.merge_latest_by_key(cold, hot, ["symbol"], mv.NEWEST_ORDER))
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshviews.jobs import refresh as jobs
+from freshviews.jobs.movers import top_movers_current
+from freshviews.jobs.sales import sales_denorm
 from freshviews.plans import movers as mv
 from freshviews.plans import refresh as rf
 from freshviews.session import work_root
@@ -42,12 +44,23 @@ def test_refresh_skips_when_no_source_moved(spark, sf0001):
     assert [(d.model_name, d.last_run_id, d.action) for d in decisions] == [("top_movers", 2, "skip")]
 
 
-def test_fresh_read_writes_nothing(spark, sf0001):
-    df = jobs.fresh_read_sales_denorm(spark, sf0001)
-    root = work_root(spark)
-    before = _files(root)
-    assert df.count() > 0
-    assert _files(root) == before
+@pytest.mark.parametrize("model", ["sales_denorm", "top_movers_current"])
+def test_fresh_read_writes_nothing(spark, sf0001, model):
+    """With and without a stored version, a fresh read equals a full recompute and leaves every file as it is."""
+    store = tempfile.mkdtemp(prefix="fv-fresh-")
+    refresher = rf.Refresher(spark, store)
+    if model == "sales_denorm":
+        jobs._bootstrap_star(refresher, spark, sf0001, 420)
+        read, expected = jobs.fresh_read_sales_denorm, sales_denorm(spark, sf0001)
+    else:
+        jobs._latest_state(refresher, spark.read.parquet(f"{sf0001}/ticker.parquet"), 1330)
+        read, expected = jobs.fresh_read_top_movers_current, top_movers_current(spark, sf0001)
+    before = _files(work_root(spark)), _files(store)
+    cold, stored = read(spark, sf0001), read(spark, sf0001, store=store)
+    assert sorted(map(str, cold.collect())) == sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+    assert (_files(work_root(spark)), _files(store)) == before
+    with pytest.raises(ValueError):
+        read(spark, sf0001, store=tempfile.mkdtemp(prefix="fv-empty-"))
 
 
 def test_guard_warns_above_join_limit(spark):
