@@ -88,9 +88,13 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
 
 
 def start_throttled_ingest(messages: DataFrame, table_path: str, checkpoint: str,
-                           processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                           processing_time: str = DEFAULT_TRIGGER, catch_up: bool = False) -> StreamingQuery:
     """Ingest on a fixed trigger interval, tagging rows with the micro-batch that wrote them.
 
+    With ``catch_up`` the stream reads what already waits without a pause
+    between its micro-batches, and ends. The interval keeps a live topic from
+    leaving many small batches; those of a backlog are as large as the cap lets them be.
+
     The per-batch cap is set on the source (``maxOffsetsPerTrigger`` for the
     broker, ``maxFilesPerTrigger`` for files). Each batch overwrites its own
     ``batch_id`` partition, so a replayed batch replaces its rows.
@@ -98,7 +102,5 @@ def start_throttled_ingest(messages: DataFrame, table_path: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(decode_ticks(batch), table_path, batch_id)
 
-    return (messages.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=processing_time)
-            .start())
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=processing_time)).start()

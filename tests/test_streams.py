@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -172,6 +173,14 @@ def test_no_micro_batch_exceeds_the_cap(spark, sf0001):
     assert rows.drop("batch_id").exceptAll(decoded).isEmpty() and decoded.exceptAll(rows.drop("batch_id")).isEmpty()
 
 
+def test_a_backlog_does_not_wait_for_the_trigger(spark, sf0001):
+    n = spark.read.parquet(f"{sf0001}/ticker_messages.parquet").count()
+    started = time.monotonic()
+    rows = jobs_ingest.throttled_ingest(spark, sf0001, trigger="10 minutes", cap=-(-n // 3))
+    assert rows.count() == n and rows.select("batch_id").distinct().count() >= 3
+    assert time.monotonic() - started < 300
+
+
 def test_a_throttled_ingest_goes_on_where_it_stopped(spark, sf0001):
     d = run_dir()
     msgs = spark.read.parquet(f"{sf0001}/ticker_messages.parquet")
