@@ -1,4 +1,6 @@
-"""A modified Kneser-Ney language model over short runs of characters.
+"""The character level of the language model: modified Kneser-Ney over short runs of characters.
+
+It spells words that the word level (:mod:`freshviews.llm.word_model`) can't expect from the words before them.
 
 Bytes fall into 32 classes (letters, space, digits, marks, and three for the
 bytes of non-ASCII characters), so a run of four classes is a 20-bit number.
@@ -123,15 +125,23 @@ class LanguageModel:
         table[self.seen] = self.cost
         return table
 
-    def bits(self, chunk: Chunk) -> np.ndarray:
-        """Mean bits per character run of each row: the logarithm of its perplexity. NaN for rows of under four bytes."""
+    def _sums(self, chunk: Chunk) -> np.ndarray:
+        """Cost of all runs before each one, and of all."""
         found = grams(chunk)
-        inside = _inside(chunk, len(found))
-        sums = np.concatenate([[0], np.cumsum(np.where(inside, self.table()[found], 0), dtype=np.float64)])
-        ends = np.minimum(chunk.offsets, len(found))
+        return np.concatenate([[0], np.cumsum(np.where(_inside(chunk, len(found)), self.table()[found], 0), dtype=np.float64)])
+
+    def bits(self, chunk: Chunk) -> np.ndarray:
+        """Mean bits per character run of each row, by spelling alone. NaN for rows of under four bytes."""
+        sums = self._sums(chunk)
+        ends = np.minimum(chunk.offsets, len(sums) - 1)
         n = np.maximum(np.diff(chunk.offsets) - ORDER + 1, 0)
         return np.where(n > 0, np.diff(sums[ends]) / np.maximum(n, 1), np.nan)
 
+    def spelling(self, chunk: Chunk, ends: np.ndarray) -> np.ndarray:
+        """Bits of all characters up to the one after each of ``ends``, so the difference of two words' is what the later one costs."""
+        sums = self._sums(chunk)
+        return sums[np.clip(ends + 2 - ORDER, 0, len(sums) - 1)]
+
 
 def language_groups(sizes: dict[str, int]) -> list[list[str]]:
     """All languages, given with their bytes of text, in groups whose models fit into ``MODEL_ENTRIES`` together."""

@@ -1,9 +1,10 @@
 """Quality rules: counts of words, symbols and repetition, then a perplexity band for each language.
 
-Two passes over the texts: one counts the language models
-(:mod:`freshviews.llm.perplexity`), one measures every document. Every language
-has a model of its own; where they don't fit into memory together, groups of
-languages take turns. The bands come
+Three passes over the texts: one counts the models of characters
+(:mod:`freshviews.llm.perplexity`), one measures every document, and one weighs
+its words by those before them (:mod:`freshviews.llm.word_model`). Every language
+has a model of its own; where those of characters don't fit into memory together,
+groups of languages take turns. The bands come
 from the measures of all documents, so they follow the corpus.
 """
 
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from freshviews.llm.perplexity import fit_models, language_groups
+from freshviews.llm.perplexity import ORDER, fit_models, language_groups
 from freshviews.llm.store import keep_rows, stored
+from freshviews.llm.word_model import saved_bits
 from freshviews.llm.words import Chunk, Words, chunks, find_words, range_hashes, windows
 
 MIN_WORDS = 10
@@ -108,23 +110,27 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
 
     ``base_failed``: under ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them repeated. Other documents are kept
-    if their ``bits`` (the logarithm of the perplexity, per character run) lie
+    if their ``bits`` (the logarithm of the perplexity, per character) lie
     within their language's band. Short texts vary more, so the band narrows
     with the square root of the length. Null texts are empty and fail; null
     is a language of its own. An empty table gives no rows.
     """
     session = docs.sparkSession
     language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("none"))
-    keyed = docs.select("doc_id", "text", language.alias("language"))
+    keyed = docs.select("doc_id", "text", language.alias("language"), F.xxhash64(language, "text").alias("text_key"))
     sizes = keyed.groupBy("language").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).collect()
-    groups = language_groups({r["language"]: r["size"] for r in sizes})
+    sizes = {r["language"]: r["size"] for r in sizes}
+    groups = language_groups(sizes)
     measures = None
     for group in groups or [[]]:
         own = keyed if len(groups) < 2 else keyed.where(F.col("language").isin(group))
         models = session.sparkContext.broadcast(fit_models(own))
         measured = stored(own.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
+            "doc_id", F.xxhash64("text").alias("text_hash"), "text_key", "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
             _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
+        saved = stored(saved_bits(own, models, sum(sizes[name] for name in group)), "saved-bits")
+        per_run = F.coalesce("saved", F.lit(0.0)) / F.greatest(F.col("length") - ORDER + 1, F.lit(1))
+        measured = measured.join(saved, "text_key", "left").withColumn("bits", F.col("bits") - per_run).drop("text_key", "saved")
         measures = measured if measures is None else measures.union(measured)
     centers = measures.groupBy("language").agg(F.percentile_approx("bits", 0.5, 1000).alias("center"))
     away = F.abs(F.col("bits") - F.col("center"))

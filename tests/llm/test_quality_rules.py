@@ -7,6 +7,7 @@ import pytest
 
 from freshviews.llm.perplexity import CLASSES, LanguageModel
 from freshviews.llm.quality_rules import drop_low_quality, measure, score_documents
+from freshviews.llm.word_model import savings
 from freshviews.llm.words import chunks
 from tests.llm.odd_rows import SCHEMA, documents, odd_documents, with_extra_columns
 
@@ -51,6 +52,36 @@ def test_bands_keep_prose_and_reject_noise(spark):
     assert not kept & set(range(300, 305)) and len(kept) >= 297
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
+    follow = {w: rng.sample(words, 3) for w in words}
+    texts = []
+    for _ in range(200):
+        text = [rng.choice(words)]
+        while len(text) < 100:
+            text.append(rng.choice(follow[text[-1]]))
+        texts.append(text)
+    shuffled = [rng.sample(text, len(text)) for text in texts[:10]]
+    rows = {r.doc_id: r for r in score_documents(documents(spark, [" ".join(t) for t in texts + shuffled])).collect()}
+    assert max(rows[i].bits for i in range(200)) < min(rows[i].bits for i in range(200, 210))
+    assert not any(rows[i].kept for i in range(200, 210)) and sum(rows[i].kept for i in range(200)) >= 198
+
+
+def test_savings_equal_a_plain_count():
+    rng = random.Random(8)
+    places = [(rng.randint(0, 5), rng.randint(0, 6), float(rng.randint(1, 20))) for _ in range(60)] + [(9, 9, 4.0)]
+    expected = []
+    for i, (context, word, spelling) in enumerate(places):
+        others = [w for c, w, _ in places[:i] + places[i + 1 :] if c == context]
+        p = 2.0**-spelling
+        if others:
+            p = max(others.count(word) - 0.75, 0) / len(others) + 0.75 * len(set(others)) / len(others) * p
+        expected.append(np.log2(p) + spelling)
+    found = savings(*(np.array(x, t) for x, t in zip(zip(*places, strict=True), (np.uint32, np.uint16, float), strict=True)))
+    assert found == pytest.approx(expected)
+
+
 def test_other_languages_do_not_change_a_small_one(spark, monkeypatch):
     monkeypatch.setattr("freshviews.llm.perplexity.MODEL_ENTRIES", 0)  # two groups of languages
     rng = random.Random(4)
