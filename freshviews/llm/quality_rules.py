@@ -110,8 +110,9 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
 
     ``base_failed``: under ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them repeated. Other documents are kept
-    if their ``bits`` (the logarithm of the perplexity, per character) lie
-    within their language's band. Short texts vary more, so the band narrows
+    if the bits that spell them lie within their language's band, and if
+    ``bits`` (the logarithm of the perplexity, per character), which count the
+    words before each word too, don't exceed those by more than the band. Short texts vary more, so the band narrows
     with the square root of the length. Null texts are empty and fail; null
     is a language of its own. An empty table gives no rows.
     """
@@ -130,16 +131,18 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
             _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
         saved = stored(saved_bits(own, models, sum(sizes[name] for name in group)), "saved-bits")
         per_run = F.coalesce("saved", F.lit(0.0)) / F.greatest(F.col("length") - ORDER + 1, F.lit(1))
-        measured = measured.join(saved, "text_key", "left").withColumn("bits", F.col("bits") - per_run).drop("text_key", "saved")
+        measured = measured.join(saved, "text_key", "left").withColumnRenamed("bits", "spelled").withColumn(
+            "bits", F.col("spelled") - per_run).drop("text_key", "saved")
         measures = measured if measures is None else measures.union(measured)
-    centers = measures.groupBy("language").agg(F.percentile_approx("bits", 0.5, 1000).alias("center"))
-    away = F.abs(F.col("bits") - F.col("center"))
+    centers = measures.groupBy("language").agg(F.percentile_approx("spelled", 0.5, 1000).alias("center"))
+    away = F.abs(F.col("spelled") - F.col("center"))
     # Both tables have one row for each language, and the driver has listed all languages above.
     placed = measures.join(F.broadcast(centers), "language", "left")
     # 1.4826 times the median distance is the standard deviation of a normal distribution.
     spreads = placed.groupBy("language").agg((1.4826 * F.percentile_approx(away * F.sqrt("length"), 0.5, 1000)).alias("spread"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    in_band = away <= BAND_SLACK + band_width * F.col("spread") / F.sqrt("length")
+    # A text that has copies is easy to expect, so word order only counts against texts that it makes harder to expect.
+    in_band = F.greatest(away, F.col("bits") - F.col("spelled")) <= BAND_SLACK + band_width * F.col("spread") / F.sqrt("length")
     return placed.join(F.broadcast(spreads), "language", "left").select(
         "doc_id", "text_hash", *_NAMES, failed.alias("base_failed"), (~failed & F.coalesce(in_band, F.lit(True))).alias("kept"), "bits")
 

@@ -32,20 +32,25 @@ MAX_PARTITION_BITS = 16
 #: Steps of a bit in which the costs of spelling are passed on, and in which savings are added up.
 SPELLING_STEPS, SAVING_STEPS = 2, 16
 
-PLACE = np.dtype([("context", "<u4"), ("word", "<u2"), ("spelling", "u1")])
-DEALT = "part int, chunk long, texts binary, n int, rows binary, places binary"
+#: A word's place: 32 bits of its context and 16 of the word, what spelling it costs, and its text.
+PLACE = np.dtype([("pair", "<u8"), ("spelling", "u1"), ("row", "<u4")])
+DEALT = "part int, chunk long, texts binary, n int, places binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """The values' first bytes, then their second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, kind, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data.as_buffer(), n * np.dtype(kind).itemsize, codec="zstd"), kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
 
 
-def _places(chunk, model, language: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 64-bit context, the record and the row of every word that has a word before it."""
+def _places(chunk, model, language: str) -> np.ndarray:
+    """The place of every word that has a word before it, in order; the pair starts with 16 bits more that choose its partition."""
     words = find_words(chunk)
     row = words.row
     first = words.first[row]
@@ -57,28 +62,32 @@ def _places(chunk, model, language: str) -> tuple[np.ndarray, np.ndarray, np.nda
     seed = np.uint64(int.from_bytes(hashlib.blake2b(language.encode(), digest_size=8).digest(), "little"))
     spelled = model.spelling(chunk, words.end)
     found = np.zeros(len(at), PLACE)
-    found["word"] = words.hash[at] >> np.uint64(48)
+    context = range_hashes(words.hash, start, at) ^ seed
+    found["pair"] = context >> np.uint64(16) << np.uint64(16) | words.hash[at] >> np.uint64(48)
+    found["row"] = row[at]
     found["spelling"] = np.clip(np.round((spelled[at] - spelled[at - 1]) * SPELLING_STEPS), 0, 255)
-    return range_hashes(words.hash, start, at) ^ seed, found, row[at]
+    return found
 
 
 def _deal(models, bits: int):
     """Turns texts into their words' places, one row for each partition whenever enough are held."""
 
     def rows(held: list[tuple]) -> pa.RecordBatch:
-        context, places, row, texts = (np.concatenate(x) for x in zip(*held, strict=True))
-        used, row = np.unique(row, return_inverse=True)
+        places, texts = (np.concatenate(x) for x in zip(*held, strict=True))
+        used, row = np.unique(places["row"], return_inverse=True)
         texts = texts[used].tobytes()
         chunk = int.from_bytes(hashlib.blake2b(texts, digest_size=8).digest(), "little", signed=True)
-        part = (context >> np.uint64(64 - MAX_PARTITION_BITS)).astype(np.uint16) >> (MAX_PARTITION_BITS - bits)
-        places["context"] = context << np.uint64(MAX_PARTITION_BITS) >> np.uint64(32)
-        order = np.argsort(part, kind="stable")
-        part, row, places = part[order], row[order], places[order]
+        places["row"] = row
+        places = places[np.argsort(places["pair"], kind="stable")]
+        part = (places["pair"] >> np.uint64(48)).astype(np.int64) >> (MAX_PARTITION_BITS - bits)
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-        out = [(int(part[a]), chunk, None if a else texts, int(b - a), _packed(np.diff(row[a:b], prepend=0).astype("<u4")), _packed(places[a:b]))
-               for a, b in zip(edges, edges[1:])]
+        # Sorted pairs are passed on as differences, which take less room; those of a repeated pair are zero.
+        starts = places["pair"][edges[:-1]]
+        places["pair"][1:] = np.diff(places["pair"])
+        places["pair"][edges[:-1]] = starts
+        out = [(int(part[a]), chunk, None if a else texts, int(b - a), _packed(places[a:b])) for a, b in zip(edges, edges[1:])]
         columns = zip(*out, strict=True)
-        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary())
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [f.split()[0] for f in DEALT.split(", ")])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +101,10 @@ def _deal(models, bits: int):
                 if language not in models.value:
                     continue
                 for chunk in chunks(batch["text"].take(pa.array(own))):
-                    context, places, row = _places(chunk, models.value[language], language)
+                    places = _places(chunk, models.value[language], language)
                     texts = keys[own[chunk.first_row : chunk.first_row + len(chunk.offsets) - 1]]
-                    held.append((context, places, row + n_texts, texts))
+                    places["row"] += n_texts
+                    held.append((places, texts))
                     n_texts, size = n_texts + len(texts), size + len(places)
                     if size >= HELD_PLACES:
                         yield rows(held)
@@ -105,9 +115,12 @@ def _deal(models, bits: int):
     return dealt
 
 
-def savings(context: np.ndarray, word: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """Bits that each occurrence's context saves over its spelling, given all occurrences of these contexts."""
-    pairs, pair, n = np.unique(context.astype(np.uint64) << np.uint64(16) | word, return_inverse=True, return_counts=True)
+def savings(pair: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """Bits that each occurrence's context saves over its spelling, given all occurrences of these contexts.
+
+    A pair is the context's number and the last 16 bits the word's.
+    """
+    pairs, pair, n = np.unique(pair, return_inverse=True, return_counts=True)
     _, of, kinds = np.unique(pairs >> np.uint64(16), return_inverse=True, return_counts=True)
     total = np.bincount(of, n).astype(np.int64)[of[pair]] - 1
     others = n[pair] - 1
@@ -121,14 +134,15 @@ def savings(context: np.ndarray, word: np.ndarray, spelling: np.ndarray) -> np.n
 def _weigh(rows: pa.Table) -> pa.Table:
     """For each chunk of texts, what the places of one partition save in each text."""
     sizes = rows["n"].to_pylist()
-    places = np.concatenate([_unpacked(p, PLACE, n) for p, n in zip(rows["places"], sizes, strict=True)])
-    saved = np.round(savings(places["context"], places["word"], places["spelling"] / SPELLING_STEPS) * SAVING_STEPS)
-    sums, lengths, at = [], [], 0
-    for packed, n in zip(rows["rows"], sizes, strict=True):
-        total = np.bincount(np.cumsum(_unpacked(packed, "<u4", n)), saved[at : at + n]).astype("<i4")
-        sums.append(_packed(total))
-        lengths.append(len(total))
-        at += n
+    row, pair, spelling = [], [], []
+    for packed, n in zip(rows["places"], sizes, strict=True):
+        places = _unpacked(packed, PLACE, n)
+        row.append(places["row"].copy())
+        pair.append(np.cumsum(places["pair"], dtype=np.uint64))
+        spelling.append(places["spelling"].copy())
+    saved = np.round(savings(np.concatenate(pair), np.concatenate(spelling) / SPELLING_STEPS) * SAVING_STEPS)
+    totals = [np.bincount(r, s).astype("<i4") for r, s in zip(row, np.split(saved, np.cumsum(sizes)[:-1]), strict=True)]
+    lengths, sums = [len(t) for t in totals], [_packed(t) for t in totals]
     return pa.table({"chunk": rows["chunk"], "texts": rows["texts"], "n": pa.array(lengths, pa.int32()), "sums": pa.array(sums, pa.binary())})
 
 

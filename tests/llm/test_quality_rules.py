@@ -52,22 +52,32 @@ def test_bands_keep_prose_and_reject_noise(spark):
     assert not kept & set(range(300, 305)) and len(kept) >= 297
 
 
-def test_word_order_counts(spark):
-    rng = random.Random(7)
+def ordered_texts(rng, n):
+    """Texts of 100 made-up words, each of which only three others follow."""
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
     follow = {w: rng.sample(words, 3) for w in words}
-    texts = []
-    for _ in range(200):
-        text = [rng.choice(words)]
+    texts = [[rng.choice(words)] for _ in range(n)]
+    for text in texts:
         while len(text) < 100:
             text.append(rng.choice(follow[text[-1]]))
-        texts.append(text)
+    return texts
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(7)
+    texts = ordered_texts(rng, 200)
     shuffled = [rng.sample(text, len(text)) for text in texts[:10]]
     rows = {r.doc_id: r for r in score_documents(documents(spark, [" ".join(t) for t in texts + shuffled])).collect()}
     assert max(rows[i].bits for i in range(200)) < min(rows[i].bits for i in range(200, 210))
     assert not any(rows[i].kept for i in range(200, 210)) and sum(rows[i].kept for i in range(200)) >= 198
 
 
+def test_texts_with_copies_are_kept(spark):
+    texts = [" ".join(t) for t in ordered_texts(random.Random(9), 100)]
+    rows = score_documents(documents(spark, texts[:20] * 20 + texts[20:])).collect()
+    assert all(r.kept for r in rows if r.doc_id < 400)
+
+
 def test_savings_equal_a_plain_count():
     rng = random.Random(8)
     places = [(rng.randint(0, 5), rng.randint(0, 6), float(rng.randint(1, 20))) for _ in range(60)] + [(9, 9, 4.0)]
@@ -78,7 +88,7 @@ def test_savings_equal_a_plain_count():
         if others:
             p = max(others.count(word) - 0.75, 0) / len(others) + 0.75 * len(set(others)) / len(others) * p
         expected.append(np.log2(p) + spelling)
-    found = savings(*(np.array(x, t) for x, t in zip(zip(*places, strict=True), (np.uint32, np.uint16, float), strict=True)))
+    found = savings(np.array([c << 16 | w for c, w, _ in places], np.uint64), np.array([x for *_, x in places]))
     assert found == pytest.approx(expected)
 
 
