@@ -59,7 +59,8 @@ def parse_values(messages: DataFrame, keep: tuple[str, ...] = (), value: str = "
     A field that is absent or of another JSON type is null. Of a repeated field
     the last one counts.
     """
-    parsed = messages.select(*keep, only_value(value_text(value), f"struct<{PARSED_SCHEMA}>").alias("t"))
+    # Conditions on the fields don't pass an explode. Otherwise each of them would parse the value again.
+    parsed = messages.select(*keep, F.explode(F.array(only_value(value_text(value), f"struct<{PARSED_SCHEMA}>"))).alias("t"))
     is_text = F.schema_of_variant("t.symbol") == "STRING"
     symbol = F.when(is_text, F.try_variant_get("t.symbol", "$", "string"))
     return parsed.withColumn("t", F.when(F.col("t").isNotNull(), F.col("t").withField("symbol", symbol)))

@@ -41,3 +41,9 @@ def test_validation_reasons(spark):
     assert out == {0: None, 1: None, 2: "symbol", 3: "event_time_ms", 4: "low_24h", 5: "bad_json", 6: "bad_json",
                    7: "bad_json"}
     assert messages.valid_ticks(msgs(spark, values)).count() == 2
+
+
+def test_conditions_do_not_parse_a_message_again(spark):
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+    checked = messages.validate(msgs(spark, ["{}"]))
+    assert parses(checked.where("reason IS NULL AND event_time IS NOT NULL")) == parses(checked)
