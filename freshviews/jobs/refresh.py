@@ -114,6 +114,9 @@ def star_step(cold: DataFrame, sales, store_log, product_log, old: int, new: int
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
     stores, products = sl.stores_as_of(store_log, new), sl.products_as_of(product_log, new)
     merged = mg.merge_star(cold, touched, stores, products, "inner")
+    if keep:
+        # Stored as it lies, the result is a few large files and hundreds of tiny ones, and the next step's readers get uneven shares.
+        merged = merged.hint("rebalance")
 
     def counts(_result: DataFrame) -> tuple[int, int, int]:
         cold_t = semi_join(cold, touched.select(sl.FACT_KEY), [sl.FACT_KEY])

@@ -137,3 +137,11 @@ def test_only_missing_files_count_as_nothing_stored(spark, tmp_path):
     assert _read_or_none(spark, str(tmp_path)) is None
     with pytest.raises(Exception):
         _read_or_none(spark, "nosuchstore://bucket/state")
+
+
+def test_a_stored_step_is_not_many_tiny_files(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="fv-sequence-")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: root)
+    jobs.refresh_sequence(spark, sf0001, (400, 410))
+    stored = [f for f in _files(root) if "/run_id=2/" in f and f.endswith(".parquet")]
+    assert len(stored) == 1
