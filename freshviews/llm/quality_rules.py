@@ -1,7 +1,7 @@
 """Quality rules: counts of words, symbols and repetition, then a perplexity band for each language.
 
-Three passes over the texts: one counts the models of characters
-(:mod:`freshviews.llm.perplexity`), one measures every document, and one weighs
+The passes over the texts: one counts the models of characters
+(:mod:`freshviews.llm.perplexity`), one measures every document, and two weigh
 its words by those before them (:mod:`freshviews.llm.word_model`). Every language
 has a model of its own; where those of characters don't fit into memory together,
 groups of languages take turns. The bands come
@@ -129,7 +129,7 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
         measured = stored(own.select(
             "doc_id", F.xxhash64("text").alias("text_hash"), "text_key", "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
             _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
-        saved = stored(saved_bits(own, models, sum(sizes[name] for name in group)), "saved-bits")
+        saved = saved_bits(own, models, sum(sizes[name] for name in group))
         per_run = F.coalesce("saved", F.lit(0.0)) / F.greatest(F.col("length") - ORDER + 1, F.lit(1))
         measured = measured.join(saved, "text_key", "left").withColumnRenamed("bits", "spelled").withColumn(
             "bits", F.col("spelled") - per_run).drop("text_key", "saved")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from freshviews.session import new_run_dir
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and return it as a table over those files."""
@@ -20,6 +22,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_without_shuffles(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`stored`, and Spark deletes what the work shuffled as soon as the table is written."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_SHUFFLES)
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        return stored(df, label)
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``(doc_id, text)`` is in ``kept(doc_id, text_hash)``, all columns unchanged, repeats included.
 

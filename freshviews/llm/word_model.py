@@ -8,7 +8,8 @@ once would look expected.
 
 The counts grow with the corpus and are never in one place. Each occurrence goes
 to the partition of its context, which counts and weighs all that meet there and
-returns one sum for each text.
+returns one sum for each text. Contexts take turns, so that only a part of all
+occurrences is on disk at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshviews.llm.store import stored_without_shuffles
 from freshviews.llm.words import chunks, find_words, range_hashes
 
 DISCOUNT = 0.75
@@ -29,6 +31,8 @@ SHORT_WORD, MAX_CONTEXT = 4, 3
 #: Occurrences that a partition should get, and that a task holds before it passes them on.
 PARTITION_PLACES, HELD_PLACES = 1 << 22, 1 << 20
 MAX_PARTITION_BITS = 16
+#: Each turn reads all texts and passes on the places of its share of the contexts.
+TURNS = 2
 #: Steps of a bit in which the costs of spelling are passed on, and in which savings are added up.
 SPELLING_STEPS, SAVING_STEPS = 2, 16
 
@@ -69,8 +73,8 @@ def _places(chunk, model, language: str) -> np.ndarray:
     return found
 
 
-def _deal(models, bits: int):
-    """Turns texts into their words' places, one row for each partition whenever enough are held."""
+def _deal(models, bits: int, turn: int, turns: int):
+    """Turns texts into their words' places of one turn, one row for each partition whenever enough are held."""
 
     def rows(held: list[tuple]) -> pa.RecordBatch:
         places, texts = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -102,6 +106,7 @@ def _deal(models, bits: int):
                     continue
                 for chunk in chunks(batch["text"].take(pa.array(own))):
                     places = _places(chunk, models.value[language], language)
+                    places = places[(places["pair"] >> np.uint64(16)) % np.uint64(turns) == turn]
                     texts = keys[own[chunk.first_row : chunk.first_row + len(chunk.offsets) - 1]]
                     places["row"] += n_texts
                     held.append((places, texts))
@@ -161,8 +166,13 @@ def saved_bits(docs: DataFrame, models, size: int) -> DataFrame:
     ``models`` is a broadcast dictionary of character models by language, and
     ``size`` the bytes of all texts.
     """
-    bits = min(MAX_PARTITION_BITS, (size // 6 // PARTITION_PLACES).bit_length())  # a word and its space are about six bytes
-    dealt = docs.select("text_key", "language", F.col("text").cast("binary").alias("text")).mapInArrow(_deal(models, bits), DEALT)
-    weighed = dealt.groupBy("part").applyInArrow(_weigh, "chunk long, texts binary, n int, sums binary")
-    added = weighed.groupBy("chunk").applyInArrow(_add_up, "text_key long, saved double")
-    return added.groupBy("text_key").agg(F.max("saved").alias("saved"))
+    bits = min(MAX_PARTITION_BITS, (size // 6 // TURNS // PARTITION_PLACES).bit_length())  # a word and its space are about six bytes
+    texts = docs.select("text_key", "language", F.col("text").cast("binary").alias("text"))
+    saved = None
+    for turn in range(TURNS):
+        weighed = texts.mapInArrow(_deal(models, bits, turn, TURNS), DEALT).groupBy("part").applyInArrow(
+            _weigh, "chunk long, texts binary, n int, sums binary")
+        added = weighed.groupBy("chunk").applyInArrow(_add_up, "text_key long, saved double")
+        part = stored_without_shuffles(added.groupBy("text_key").agg(F.max("saved").alias("saved")), "saved-bits")
+        saved = part if saved is None else saved.union(part)
+    return saved.groupBy("text_key").agg(F.sum("saved").alias("saved"))

@@ -4,10 +4,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from freshviews.llm.perplexity import CLASSES, LanguageModel
+from freshviews.llm.perplexity import CLASSES, LanguageModel, fit_models
 from freshviews.llm.quality_rules import drop_low_quality, measure, score_documents
-from freshviews.llm.word_model import savings
+from freshviews.llm.word_model import saved_bits, savings
 from freshviews.llm.words import chunks
 from tests.llm.odd_rows import SCHEMA, documents, odd_documents, with_extra_columns
 
@@ -78,6 +79,21 @@ def test_texts_with_copies_are_kept(spark):
     assert all(r.kept for r in rows if r.doc_id < 400)
 
 
+def test_turns_change_no_score_and_leave_no_shuffle_on_disk(spark, monkeypatch):
+    docs = documents(spark, [" ".join(t) for t in ordered_texts(random.Random(3), 60)])
+    docs = docs.select("text", F.lit("en").alias("language"), F.xxhash64("text").alias("text_key"))
+    models = spark.sparkContext.broadcast(fit_models(docs))
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+    found = []
+    for turns in (1, 2, 3):
+        monkeypatch.setattr("freshviews.llm.word_model.TURNS", turns)
+        before = set(files())
+        saved = saved_bits(docs, models, 50_000)
+        assert not [f for f in set(files()) - before if "shuffle_" in f]
+        found.append({r.text_key: r.saved for r in saved.collect()})
+    assert len(found[0]) == 60 and found[0] == found[1] == found[2]
+
+
 def test_savings_equal_a_plain_count():
     rng = random.Random(8)
     places = [(rng.randint(0, 5), rng.randint(0, 6), float(rng.randint(1, 20))) for _ in range(60)] + [(9, 9, 4.0)]
