@@ -118,9 +118,9 @@ class LanguageModel:
         return cls(seen, -np.log2(full.reshape(-1)[seen]).astype(np.float32),
                    -np.log2(np.clip(share, 1e-12, 1)).astype(np.float32), -np.log2(p).astype(np.float32))
 
-    @lru_cache(maxsize=TABLES)
+    @lru_cache(maxsize=1)
     def table(self) -> np.ndarray:
-        """Cost of every possible run; a worker keeps those of the languages it used last."""
+        """Cost of every possible run. A worker keeps only the last one: a kept table also keeps its model, long after the task."""
         table = (self.backoff[..., None] + self.lower).reshape(-1)
         table[self.seen] = self.cost
         return table

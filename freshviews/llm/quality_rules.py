@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from freshviews.llm.perplexity import ORDER, fit_models, language_groups
-from freshviews.llm.store import keep_rows, stored
+from freshviews.llm.store import BATCH_ROWS, keep_rows, setting, stored
 from freshviews.llm.word_model import saved_bits
 from freshviews.llm.words import Chunk, Words, chunks, find_words, range_hashes, windows
 
 MIN_WORDS = 10
 REPEAT_WORDS = 5
 MAX_REPEATED_PERCENT = 20
+#: Whole texts that Spark hands to Python at a time; both sides hold a batch more than once.
+TEXTS_PER_BATCH = 1000
 SYMBOLS = b"#*$%&|<>"
 #: A band reaches ``BAND_WIDTH`` spreads of a text of its length from the language's median, and ``BAND_SLACK`` bits more.
 BAND_WIDTH, BAND_SLACK = 5.0, 0.02
@@ -125,11 +127,12 @@ def score_documents(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFram
     measures = None
     for group in groups or [[]]:
         own = keyed if len(groups) < 2 else keyed.where(F.col("language").isin(group))
-        models = session.sparkContext.broadcast(fit_models(own))
-        measured = stored(own.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), "text_key", "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
-            _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
-        saved = saved_bits(own, models, sum(sizes[name] for name in group))
+        with setting(session, BATCH_ROWS, str(TEXTS_PER_BATCH)):
+            models = session.sparkContext.broadcast(fit_models(own))
+            measured = stored(own.select(
+                "doc_id", F.xxhash64("text").alias("text_hash"), "text_key", "language", F.greatest(F.octet_length("text"), F.lit(1)).alias("length"),
+                _measures(models)("language", F.col("text").cast("binary")).alias("m")).select("*", "m.*").drop("m"), "measures")
+            saved = saved_bits(own, models, sum(sizes[name] for name in group))
         per_run = F.coalesce("saved", F.lit(0.0)) / F.greatest(F.col("length") - ORDER + 1, F.lit(1))
         measured = measured.join(saved, "text_key", "left").withColumnRenamed("bits", "spelled").withColumn(
             "bits", F.col("spelled") - per_run).drop("text_key", "saved")

@@ -7,12 +7,16 @@ it picks a join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshviews.session import new_run_dir
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -22,15 +26,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session has another value of a setting for what runs inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored_without_shuffles(df: DataFrame, label: str) -> DataFrame:
     """Like :func:`stored`, and Spark deletes what the work shuffled as soon as the table is written."""
-    conf = df.sparkSession.conf
-    before = conf.get(CLEAN_SHUFFLES)
-    conf.set(CLEAN_SHUFFLES, "true")
-    try:
+    with setting(df.sparkSession, CLEAN_SHUFFLES, "true"):
         return stored(df, label)
-    finally:
-        conf.set(CLEAN_SHUFFLES, before)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ occurrences is on disk at a time.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ DISCOUNT = 0.75
 #: A context is one word. Words of few bytes say little and are everywhere, so a context that starts with one reaches further back.
 SHORT_WORD, MAX_CONTEXT = 4, 3
 #: Occurrences that a partition should get, and that a task holds before it passes them on.
-PARTITION_PLACES, HELD_PLACES = 1 << 22, 1 << 20
+PARTITION_PLACES, HELD_PLACES = 1 << 21, 1 << 20
+#: Pairs that are counted apart before their counts are merged.
+MERGED_PAIRS = 1 << 20
 MAX_PARTITION_BITS = 16
 #: Each turn reads all texts and passes on the places of its share of the contexts.
 TURNS = 2
@@ -120,16 +123,64 @@ def _deal(models, bits: int, turn: int, turns: int):
     return dealt
 
 
-def savings(pair: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """Bits that each occurrence's context saves over its spelling, given all occurrences of these contexts.
+@dataclass
+class PairCounts:
+    """How often each pair of a context and a word occurs, and of each context how often and with how many words.
 
     A pair is the context's number and the last 16 bits the word's.
     """
-    pairs, pair, n = np.unique(pair, return_inverse=True, return_counts=True)
-    _, of, kinds = np.unique(pairs >> np.uint64(16), return_inverse=True, return_counts=True)
-    total = np.bincount(of, n).astype(np.int64)[of[pair]] - 1
-    others = n[pair] - 1
-    kinds = kinds[of[pair]] - (others == 0)
+
+    pairs: np.ndarray
+    n: np.ndarray
+    context: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, sorted_pairs: Iterable[np.ndarray]) -> PairCounts:
+        """Count arrays of sorted pairs. What is held grows with the different pairs, not with how often they occur."""
+        held, size, room = [], 0, MERGED_PAIRS
+        for pairs in sorted_pairs:
+            first = _firsts(pairs)
+            held.append((pairs[first], np.diff(first, append=len(pairs))))
+            size += len(first)
+            if size > room:
+                held = [_merged(held)]
+                size = len(held[0][0])
+                room = size + max(size, MERGED_PAIRS)
+        pairs, n = _merged(held)
+        first = _firsts(pairs >> np.uint64(16))
+        kinds = np.diff(first, append=len(pairs))
+        return cls(pairs, n, np.repeat(np.arange(len(first), dtype=np.int32), kinds), np.add.reduceat(n, first), kinds)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs in order, each once, with the sum of its counts."""
+    if len(counts) == 1:
+        return counts[0]
+    pairs, n = (np.concatenate(x) for x in zip(*counts, strict=True))
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    first = _firsts(pairs)
+    return pairs[first], np.add.reduceat(n[order], first)
+
+
+def savings(pair: np.ndarray, spelling: np.ndarray, counts: PairCounts | None = None) -> np.ndarray:
+    """Bits that each occurrence's context saves over its spelling, given all occurrences of these contexts.
+
+    ``counts`` has all occurrences; without it, those given are all.
+    """
+    counts = counts or PairCounts.of([np.sort(pair)])
+    at = np.searchsorted(counts.pairs, pair)
+    others = counts.n[at] - 1
+    context = counts.context[at]
+    total = counts.total[context] - 1
+    kinds = counts.kinds[context] - (others == 0)
     base = np.exp2(-spelling)
     seen = np.maximum(total, 1)
     p = np.maximum(others - DISCOUNT, 0) / seen + DISCOUNT * kinds / seen * base
@@ -137,17 +188,23 @@ def savings(pair: np.ndarray, spelling: np.ndarray) -> np.ndarray:
 
 
 def _weigh(rows: pa.Table) -> pa.Table:
-    """For each chunk of texts, what the places of one partition save in each text."""
-    sizes = rows["n"].to_pylist()
-    row, pair, spelling = [], [], []
-    for packed, n in zip(rows["places"], sizes, strict=True):
-        places = _unpacked(packed, PLACE, n)
-        row.append(places["row"].copy())
-        pair.append(np.cumsum(places["pair"], dtype=np.uint64))
-        spelling.append(places["spelling"].copy())
-    saved = np.round(savings(np.concatenate(pair), np.concatenate(spelling) / SPELLING_STEPS) * SAVING_STEPS)
-    totals = [np.bincount(r, s).astype("<i4") for r, s in zip(row, np.split(saved, np.cumsum(sizes)[:-1]), strict=True)]
-    lengths, sums = [len(t) for t in totals], [_packed(t) for t in totals]
+    """For each chunk of texts, what the places of one partition save in each text.
+
+    The places are unpacked twice, a row at a time: to count them and to weigh them.
+    """
+
+    def unpacked() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for packed, n in zip(rows["places"], rows["n"].to_pylist(), strict=True):
+            places = _unpacked(packed, PLACE, n)
+            yield places, np.cumsum(places["pair"], dtype=np.uint64)
+
+    counts = PairCounts.of(pair for _, pair in unpacked())
+    lengths, sums = [], []
+    for places, pair in unpacked():
+        saved = np.round(savings(pair, places["spelling"] / SPELLING_STEPS, counts) * SAVING_STEPS)
+        total = np.bincount(places["row"], saved).astype("<i4")
+        lengths.append(len(total))
+        sums.append(_packed(total))
     return pa.table({"chunk": rows["chunk"], "texts": rows["texts"], "n": pa.array(lengths, pa.int32()), "sums": pa.array(sums, pa.binary())})
 
 

@@ -1,5 +1,7 @@
 import random
 import re
+import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from freshviews.llm.perplexity import CLASSES, LanguageModel, fit_models
 from freshviews.llm.quality_rules import drop_low_quality, measure, score_documents
-from freshviews.llm.word_model import saved_bits, savings
+from freshviews.llm.store import BATCH_ROWS
+from freshviews.llm.word_model import PLACE, PairCounts, _packed, _weigh, saved_bits, savings
 from freshviews.llm.words import chunks
 from tests.llm.odd_rows import SCHEMA, documents, odd_documents, with_extra_columns
 
@@ -40,6 +43,15 @@ def test_model_is_a_probability_distribution():
     assert np.allclose((2.0 ** -model.table().astype(float)).reshape(-1, CLASSES).sum(axis=1), 1, atol=1e-4)
 
 
+def test_a_worker_lets_go_of_models_it_no_longer_uses():
+    models = [LanguageModel.fit(np.arange(5), np.ones(5, np.int64)) for _ in range(3)]
+    for model in models:
+        model.table()
+    kept = [weakref.ref(m) for m in models]
+    del models, model
+    assert [m() is None for m in kept] == [True, True, False]
+
+
 def prose(rng, n, syllables):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
 
@@ -108,6 +120,48 @@ def test_savings_equal_a_plain_count():
     assert found == pytest.approx(expected)
 
 
+def test_counts_of_pairs_are_merged_on_the_way(monkeypatch):
+    monkeypatch.setattr("freshviews.llm.word_model.MERGED_PAIRS", 20)
+    rng = np.random.default_rng(6)
+    parts = [np.sort(rng.integers(0, 9, n) << 16 | rng.integers(0, 9, n)).astype(np.uint64) for n in (1, 70, 3, 50, 40, 90, 2)]
+    every = np.concatenate(parts)
+    spelling = rng.integers(1, 20, len(every)).astype(float)
+    pairs, n = np.unique(every, return_counts=True)
+    counts = PairCounts.of(parts)
+    assert counts.pairs.tolist() == pairs.tolist() and counts.n.tolist() == n.tolist()
+    assert savings(every, spelling, counts).tolist() == savings(every, spelling).tolist()
+
+
+def test_memory_does_not_grow_with_how_often_words_follow_each_other():
+    places = np.zeros(20_000, PLACE)
+    places["pair"] = np.sort(np.arange(20_000) % 500) << 16
+    places["pair"][1:] = np.diff(places["pair"])
+    places["row"] = np.arange(20_000) % 50
+    places["spelling"] = 20
+
+    def weighed(n):
+        rows = pa.table({"chunk": pa.array(range(n)), "texts": pa.nulls(n, pa.binary()), "n": [len(places)] * n, "places": [_packed(places)] * n})
+        tracemalloc.start()
+        _weigh(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    weighed(1)
+    assert weighed(40) < 2 * weighed(4)
+
+
+def test_size_of_batches_changes_no_score(spark, monkeypatch):
+    docs = documents(spark, [" ".join(t) for t in ordered_texts(random.Random(5), 60)])
+    before = spark.conf.get(BATCH_ROWS)
+    found = []
+    for size in (1000, 7):
+        monkeypatch.setattr("freshviews.llm.quality_rules.TEXTS_PER_BATCH", size)
+        found.append({r.doc_id: r.bits for r in score_documents(docs).collect()})
+    assert len(found[0]) == 60 and found[0] == pytest.approx(found[1])
+    assert spark.conf.get(BATCH_ROWS) == before
+
+
 def test_other_languages_do_not_change_a_small_one(spark, monkeypatch):
     monkeypatch.setattr("freshviews.llm.perplexity.MODEL_ENTRIES", 0)  # two groups of languages
     rng = random.Random(4)
